@@ -106,3 +106,26 @@ class StageStore:
 
 def stage_key(*parts: str) -> str:
     return hashlib.sha256("|".join((STAGE_FORMAT_VERSION, *parts)).encode()).hexdigest()[:24]
+
+
+def materialise_folder(store: StageStore, stage: str, key: str, build: Callable[[str], None],
+                       marker: str, force: bool = False) -> tuple[str, bool]:
+    """Like :meth:`StageStore.materialise` for a folder of several outputs.
+
+    ``build(folder)`` writes everything under a fresh attempt folder and its
+    last write produces ``marker`` (a path relative to the folder, such as a
+    table's ``_SUCCESS``); only attempts holding the marker count as complete.
+    """
+    folder_root = f"{store.root}/{stage}/{key}"
+    if not force and store.exists(folder_root):
+        fs = store._fs(folder_root)
+        attempts = sorted((s.getPath().toString() for s in fs.listStatus(store._path(folder_root)) if s.isDirectory()),
+                          reverse=True)
+        for attempt in attempts:
+            if store.exists(f"{attempt}/{marker}"):
+                return attempt, False
+    attempt = f"{folder_root}/attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    build(attempt)
+    if not store.exists(f"{attempt}/{marker}"):
+        raise RuntimeError(f"stage {stage} did not complete: {attempt}")
+    return attempt, True
