@@ -13,7 +13,9 @@ The jobs rely on three session properties:
 
 from __future__ import annotations
 
+import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,7 +28,13 @@ _RUNTIME_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "vitrine") -> SparkSession:
-    """A session for local runs and tests (no web UI, UTC, AQE)."""
+    """A session for local runs and tests (no web UI, UTC, AQE).
+
+    Python workers get this package's folder on their path, so pandas UDFs
+    find it whatever folder the session was started from.
+    """
+    package_root = str(Path(__file__).resolve().parent.parent)
+    worker_path = os.pathsep.join(p for p in [package_root, os.environ.get("PYTHONPATH", "")] if p)
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -35,6 +43,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.executorEnv.PYTHONPATH", worker_path)
     )
     for key, value in _RUNTIME_CONF.items():
         builder = builder.config(key, value)
