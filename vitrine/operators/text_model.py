@@ -49,7 +49,7 @@ def fit(docs: DataFrame, min_df: int = 3, max_iter: int = 100):
     mean weighted loss + regParam / 2 ||beta||^2 with regParam = 1 / sum(w).
     """
     train_docs = docs.where(~F.col("is_test"))
-    weights = tfidf_weights(docs, min_df=min_df, vocabulary_docs=train_docs)
+    weights = tfidf_weights(docs, min_df=min_df, vocabulary_docs=train_docs).persist()
     indexer = StringIndexer(inputCol="term", outputCol="term_idx", stringOrderType="alphabetAsc").fit(
         weights.select("term").distinct())
     vectors = vectorise(docs, weights, indexer)
@@ -65,6 +65,7 @@ def fit(docs: DataFrame, min_df: int = 3, max_iter: int = 100):
                             tol=1e-5)
     model = lr.fit(train)
     train.unpersist()
+    weights.unpersist()
     return model, indexer, vectors
 
 
@@ -77,8 +78,9 @@ def predict(model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
 
 def top_terms(model: LogisticRegressionModel, indexer: StringIndexerModel, n: int = 15) -> list[tuple]:
     coef = model.coefficientMatrix.toArray()
+    terms = list(indexer.labels)
     rows = []
     for ci, lab in enumerate(LABELS):
-        order = sorted(range(coef.shape[1]), key=lambda j: (-coef[ci, j], indexer.labels[j]))[:n]
-        rows += [(lab, rank + 1, indexer.labels[j], float(coef[ci, j])) for rank, j in enumerate(order)]
+        order = sorted(range(coef.shape[1]), key=lambda j: (-coef[ci, j], terms[j]))[:n]
+        rows += [(lab, rank + 1, terms[j], float(coef[ci, j])) for rank, j in enumerate(order)]
     return rows
