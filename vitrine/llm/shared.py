@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.session import scratch_dir
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bound_batches(df: DataFrame) -> DataFrame:
