@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import order_minhash, packing, repetition
+from vitrine.llm import order_minhash, packing, pii_crf, repetition, spaced_seeds
 from vitrine.session import scratch_dir
 
 
@@ -38,6 +38,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Without documents that hold a passage of a benchmark item."""
+    leaking = spaced_seeds.leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with personal data in their text replaced by its kind, and their length brought up to date."""
+    name = _new_name(docs, "personal_data")
+    found = pii_crf.inspected(docs, into=name)
+    clean = found.withColumn("text", pii_crf.masked(F.col("text"), F.col(f"{name}.spans")))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as pieces of sequences of one length, with their token ids."""
     return packing.packed(packing.tokenised(docs, packing.vocabulary_path()))
@@ -46,6 +62,8 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", quality_rules),
     ("near-duplicates", near_duplicates),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("personal data", personal_data),
     ("packing", pack),
 ]
 

@@ -9,9 +9,11 @@ one of those that also share the next band: one comparison per text and
 bucket, never one per pair of texts.
 
 Two texts that share 80 % of their shingles in order agree in a band with
-probability 0.64 and miss all twelve with one of 0.000005. An alignment of
-the two texts then decides: shingles in common, in the same order, over all
-shingles of either text must reach 0.8. Links join texts into groups.
+probability 0.64. They are aligned if they agree in two of the twelve bands,
+which all but one in ten thousand such pairs do, and if neither has under 80 %
+of the other's shingles. The alignment decides: shingles in common, in the
+same order, over all shingles of either text must reach 0.8. Links join texts
+into groups.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from vitrine.llm.wordhash import TextBatch, mix, prefix_hash, slices, span_hash
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 12
+#: Bands in which two texts must agree before they are aligned.
+AGREEING_BANDS = 2
 
 
 def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,28 +135,36 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             full = np.flatnonzero(np.diff(bounds))
             bands = pa.FixedSizeListArray.from_arrays(pa.array(sketches(hashes, bounds).view(np.int64).ravel()), BANDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(full)), pa.array(whole[full].view(np.int64)), bands.cast(pa.list_(pa.int64()))], names=["id", "words", "bands"]
+                [batch.column(0).take(pa.array(full)), pa.array(whole[full].view(np.int64)), pa.array(np.diff(bounds)[full]), bands.cast(pa.list_(pa.int64()))], names=["id", "words", "shingles", "bands"]
             )
 
     texts = bound_batches(documents).select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-    rows = stored(texts.mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, words bigint, bands array<bigint>"), "sketches")
+    rows = stored(texts.mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, words bigint, shingles bigint, bands array<bigint>"), "sketches")
 
     # Documents with the same words share all bands, so one of them stands for all.
     firsts = rows.groupBy("words").agg(F.min("id").alias("copy_of"))
     copies = rows.select("id", "words").join(firsts, "words").groupBy("id").agg(F.min("copy_of").alias("copy_of"))
-    distinct = rows.join(firsts, (rows.id == firsts.copy_of) & (rows.words == firsts.words)).select("id", "bands")
+    distinct = rows.join(firsts, (rows.id == firsts.copy_of) & (rows.words == firsts.words)).select("id", "shingles", "bands")
+    distinct = stored(distinct, "distinct")
     band = F.posexplode("bands").alias("band", "pair")
     following = F.element_at("bands", (F.col("band") + 1) % BANDS + 1)
     pairs = distinct.select("id", "bands", band).select("id", F.explode(F.array(F.xxhash64("band", "pair"), F.xxhash64("band", "pair", following))).alias("bucket"))
     heads = pairs.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
-    candidates = stored(pairs.join(heads.select("bucket", "head"), "bucket").where("id != head").select("head", "id").distinct(), "candidates")
+    compared = pairs.join(heads.select("bucket", "head"), "bucket").where("id != head").select("head", "id").distinct()
+    compared = compared.join(distinct.toDF("head", "head_shingles", "head_bands"), "head").join(distinct, "id")
+    agreeing = F.size(F.filter(F.zip_with("head_bands", "bands", lambda x, y: x == y), lambda same: same))
+    close = F.least("shingles", "head_shingles") >= SIMILARITY * F.greatest("shingles", "head_shingles")
+    candidates = stored(compared.where(close & (agreeing >= AGREEING_BANDS)).select("head", "id"), "candidates")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = aligned_similarity(batch.column(2), batch.column(3)) >= SIMILARITY
             yield batch.select([0, 1]).filter(pa.array(alike))
 
-    left, right = texts.toDF("head", "head_text"), texts.toDF("id", "text")
+    # The ids grow with the corpus, so they are never broadcast: texts move once, then only those to be aligned.
+    named = candidates.select("id").union(candidates.select("head")).distinct()
+    needed = stored(texts.join(named.hint("merge"), "id", "left_semi"), "texts")
+    left, right = needed.toDF("head", "head_text"), needed
     kind = texts.schema["id"].dataType.simpleString()
     linked = candidates.join(left, "head").join(right, "id").select(F.col("head").alias("a"), F.col("id").alias("b"), "head_text", "text")
     groups = components(linked.mapInArrow(verify, f"a {kind}, b {kind}"))

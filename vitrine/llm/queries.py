@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import order_minhash, packing, repetition
+from vitrine.llm import order_minhash, packing, pii_crf, repetition, spaced_seeds
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and how much of the passage is equal."""
+    return spaced_seeds.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of 4096 tokens: one row per piece of a document, with a checksum of its ids."""
     tokens = packing.tokenised(_table(spark, data_dir, "documents"), packing.vocabulary_path())
     return packing.packed(tokens).withColumn("ids_crc32", packing.ids_checksum(F.col("ids"))).drop("ids")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers, and how many fixed patterns matched."""
+    return pii_crf.inspected(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "personal_data.*")
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of repetition for every document, and whether it is kept.
 
