@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import order_minhash, packing, pii_crf, repetition, spaced_seeds
+from vitrine.llm import byte_cnn, host_reputation, order_minhash, packing, phrase_automata, pii_crf, repetition, spaced_seeds, text_density
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +28,32 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii_crf.inspected(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "personal_data.*")
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier one has: words before and gone, and a checksum of the rest."""
+    left = phrase_automata.without_repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, from a network fitted on two thirds of the labelled ones; the rest are held out."""
+    documents, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = byte_cnn.fitted_on(labels.where(~held_out).select("doc_id", "quality").join(documents, "doc_id"))
+    scored = byte_cnn.scored(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by the longest fitting rule or else by the reputation of its host."""
+    return host_reputation.judged_pages(_table(spark, data_dir, "pages"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts and the like."""
+    pages = text_density.extracted(_table(spark, data_dir, "pages"), into="text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of repetition for every document, and whether it is kept.
 

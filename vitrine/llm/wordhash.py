@@ -115,3 +115,25 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 <
                 start, size = i, 0
             size += n
         yield batch.slice(start)
+
+
+def _slid(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over every ``width`` neighbours, by start, in steps that double."""
+    have = 1
+    while 2 * have <= width:
+        values, have = pick(values[:-have], values[have:]), 2 * have
+    return pick(values[: len(values) - (width - have)], values[width - have :]) if width > have else values
+
+
+def sampled(values: np.ndarray, width: int) -> np.ndarray:
+    """Places of the values that are the least of any ``width`` neighbours.
+
+    Every stretch of that length holds at least one, and equal stretches hold
+    the same ones, so shared passages can be found from these places alone.
+    """
+    if len(values) < width:
+        return np.zeros(0, dtype=np.int64)
+    least = _slid(values, width, np.minimum)
+    around = np.zeros(len(values) + width - 1, dtype=values.dtype)
+    around[width - 1 : width - 1 + len(least)] = least
+    return np.flatnonzero(_slid(around, width, np.maximum) == values)
