@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_cnn, host_reputation, order_minhash, packing, phrase_automata, pii_crf, repetition, spaced_seeds, text_density
+from vitrine.llm import byte_cnn, host_reputation, order_minhash, packing, phrase_automata, pii_crf, repeated_bytes, repetition, spaced_seeds, text_density
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,12 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that stand more than once: bytes before and gone, and a checksum of the rest."""
+    left = repeated_bytes.without_repeated_bytes(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, from a network fitted on two thirds of the labelled ones; the rest are held out."""
     documents, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
