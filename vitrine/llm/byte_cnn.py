@@ -125,11 +125,17 @@ def fitted(texts: list[str | None], good: np.ndarray) -> Model:
     return tuple(model)
 
 
-def fitted_on(labelled: DataFrame, key: str = "doc_id", text: str = "text", good: str = "quality") -> Model:
-    """The network fitted on at most ``FIT_ROWS`` rows of ``labelled``; rows without a label are passed over."""
-    usable = labelled.where(F.col(good).isNotNull() & (F.coalesce(F.length(text), F.lit(0)) <= FIT_CHARACTERS))
-    sample = usable.orderBy(F.xxhash64(key), key).select(text, F.col(good).cast("double")).limit(FIT_ROWS).collect()
-    return fitted([row[0] for row in sample], np.array([row[1] for row in sample]))
+def fitted_on(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", good: str = "quality") -> Model:
+    """The network fitted on at most ``FIT_ROWS`` labelled documents; null labels and longer texts are passed over.
+
+    The sample is drawn from the labels alone, so it is small enough to be sent
+    to the documents, which stay where they are.
+    """
+    sample = labels.where(F.col(good).isNotNull()).select(key, F.col(good).cast("double").alias("good")).orderBy(F.xxhash64(key), key).limit(FIT_ROWS)
+    drawn = documents.where(F.coalesce(F.length(text), F.lit(0)) <= FIT_CHARACTERS).join(F.broadcast(sample), key)
+    rows = drawn.select(key, text, "good").collect()
+    rows.sort(key=lambda row: (row[0], row[1] or "", row[2]))
+    return fitted([row[1] for row in rows], np.array([row[2] for row in rows]))
 
 
 def scored(documents: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:

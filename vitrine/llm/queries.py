@@ -44,7 +44,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, from a network fitted on two thirds of the labelled ones; the rest are held out."""
     documents, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = byte_cnn.fitted_on(labels.where(~held_out).select("doc_id", "quality").join(documents, "doc_id"))
+    model = byte_cnn.fitted_on(documents, labels.where(~held_out))
     scored = byte_cnn.scored(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
