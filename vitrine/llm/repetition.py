@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.shared import bound_batches
-from vitrine.llm.wordhash import TextBatch, mix, span_hash
+from vitrine.llm.wordhash import TextBatch, in_parts, mix, span_hash
 
 #: Words of the shortest repeat that counts.
 SHORTEST_REPEAT = 5
@@ -95,7 +95,8 @@ def measure(texts: pa.Array) -> pa.StructArray:
     batch = TextBatch(texts)
     begin, end, first = batch.words()
     data, count = batch.data, len(batch)
-    hashes = span_hash(batch.byte_prefix(), begin, end)
+    prefix = batch.byte_prefix()
+    hashes = span_hash(prefix, begin, end)
     text_of = np.repeat(np.arange(count), np.diff(first))
     longest = longest_repeats(hashes ^ mix(text_of.astype(np.uint64), 3), first[1:][text_of])
 
@@ -117,7 +118,7 @@ def measure(texts: pa.Array) -> pa.StructArray:
     has_word = np.searchsorted(begin, line_end) > np.searchsorted(begin, line_begin)
     keep = has_word & (line_end > line_begin)
     line_begin, line_end, line_text = line_begin[keep], line_end[keep], line_text[keep]
-    lines = span_hash(batch.byte_prefix(), line_begin, line_end) ^ mix(line_text.astype(np.uint64), 5)
+    lines = span_hash(prefix, line_begin, line_end) ^ mix(line_text.astype(np.uint64), 5)
     _, once = np.unique(lines, return_index=True)
     repeated = np.bincount(line_text, minlength=count) - np.bincount(line_text[once], minlength=count)
 
@@ -138,7 +139,7 @@ def repetition(text: Column | str) -> Column:
     and an empty text measures 0 throughout.
     """
     def arrow(texts: pa.Array) -> pa.Array:
-        return measure(texts)
+        return in_parts(texts, measure)
 
     kind = "struct<" + ",".join(f"{name}:bigint" for name in _FIELDS) + ">"
     return F.arrow_udf(arrow, kind).asNondeterministic()(text)

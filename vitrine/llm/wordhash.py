@@ -8,7 +8,7 @@ span by one subtraction and one multiplication, whatever its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +102,7 @@ class TextBatch:
         return begin, np.flatnonzero(ends), np.searchsorted(begin, self.bounds)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``most_bytes`` of text each, so that numpy temporaries stay small; a longer text is a piece of its own."""
     for batch in batches:
         if batch.num_rows == 0:
@@ -117,6 +117,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 <
         yield batch.slice(start)
 
 
+def in_parts(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``work`` done on the texts a few at a time, as :func:`slices` cuts them."""
+    parts = [work(part.column(0)) for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text")]
+    return pa.concat_arrays(parts) if parts else work(texts)
+
+
 def _slid(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over every ``width`` neighbours, by start, in steps that double."""
     have = 1
