@@ -92,5 +92,14 @@ def same_value(a: str | Column, b: str | Column) -> Column:
     return F.coalesce(col(a) == col(b), F.lit(False)).cast("int")
 
 
+#: White space of all kinds: line breaks, tabs, non-breaking spaces, separators.
+SPACE = r"[\s\x1C-\x1F]"
+
+
+def trim_space(c: str | Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(col(c), f"(?U)^{SPACE}+|{SPACE}+$", "")
+
+
 def collapse_spaces(c: str | Column) -> Column:
-    return F.trim(F.regexp_replace(col(c), r"\s+", " "))
+    return F.trim(F.regexp_replace(col(c), f"(?U){SPACE}+", " "))

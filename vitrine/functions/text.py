@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 _WS = " \\t\\n\\x0B\\f\\r\\x1C-\\x1F"
 
 
-def _bmp():
-    for cp in range(0x80, 0x10000):
+def _characters():
+    """All characters outside ASCII that can have a decomposition; the planes above hold none."""
+    for cp in range(0x80, 0x30000):
         if not 0xD800 <= cp <= 0xDFFF:
             yield chr(cp)
 
@@ -38,7 +39,7 @@ def _ascii_images() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     whose image is empty are left for the non-ASCII removal.
     """
     src, dst, multi = [], [], []
-    for c in _bmp():
+    for c in _characters():
         img = unicodedata.normalize("NFKD", c).encode("ascii", "ignore").decode()
         img = re.sub(r"[^a-z\s]", " ", img)
         img = re.sub(r"\s+", " ", img)
@@ -56,7 +57,7 @@ def _ascii_images() -> tuple[str, str, tuple[tuple[str, str], ...]]:
 def _accent_images() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
     """Per character: NFKD with combining marks removed (accent stripping)."""
     src, dst, gone, multi = [], [], [], []
-    for c in _bmp():
+    for c in _characters():
         img = "".join(x for x in unicodedata.normalize("NFKD", c) if not unicodedata.combining(x))
         if img == c:
             continue

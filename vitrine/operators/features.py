@@ -13,6 +13,7 @@ from vitrine.functions.columns import (
     region_of_state,
     review_binary,
     safe_ratio,
+    trim_space,
 )
 
 NO_CATEGORY = "sin_categoria"
@@ -43,7 +44,7 @@ def clean(unified: DataFrame) -> DataFrame:
         ok = in_country_box(lat, lng)
         coords += [(lat, F.when(ok, F.col(lat))), (lng, F.when(ok, F.col(lng)))]
     replaced = dict(coords)
-    replaced["product_category_name_english"] = F.trim(
+    replaced["product_category_name_english"] = trim_space(
         F.coalesce(F.col("product_category_name_english"), F.lit(NO_CATEGORY))
     )
     replaced["review_comment_message"] = F.coalesce(F.col("review_comment_message"), F.lit(""))

@@ -8,9 +8,8 @@ column name, with map-side combining) serves all of them.
 
 from __future__ import annotations
 
-import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,147 +68,38 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _interpolate(values: dict[int, float], h: float) -> float:
-    lo, hi = math.floor(h), math.ceil(h)
-    v0, v1 = values[lo], values[hi]
-    return v0 if lo == hi else v0 + (h - lo) * (v1 - v0)
+QUANTILE_RANGES = 256
 
 
-def exact_quantiles(long_df: DataFrame, probs: list[float], group: str = "column_name", value: str = "x",
-                    accuracy: int = 10_000, limit: int = 100_000) -> DataFrame:
-    """Exact linear-interpolation quantiles per group, without sorting or
-    collecting whole groups.
+def exact_quantiles(long_df: DataFrame, probs: list[float], group: str = "column_name", value: str = "x") -> DataFrame:
+    """Exact linear-interpolation quantiles per group: (group, p, value).
 
-    1. ``percentile_approx`` (rank error at most n / accuracy) brackets each
-       needed order statistic between two values;
-    2. one counting pass gives, per bracket, the rows below it and inside it;
-       brackets holding more than ``limit`` rows are narrowed again with an
-       approximate quantile over the bracket only;
-    3. the values inside each bracket (at most ``limit``) are gathered sorted in
-       one task per bracket and the order statistic is read off by its rank.
-
-    Groups of at most ``limit`` rows skip the brackets. Result: (group, p, value)
-    with value null for an empty group.
+    Rows are counted per distinct value, so a value that repeats without end is
+    one row. Running totals over value ranges, each a task of its own, then
+    tell which value stands at a wanted rank. Nulls and NaN do not count; a
+    group without any other value is left out.
     """
-    spark = long_df.sparkSession
-    data = long_df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x")).where(
-        F.col("x").isNotNull() & ~F.isnan(F.col("x"))
-    )
-    eps = 3.0 / accuracy
-    fracs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    stats = data.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", fracs, accuracy).alias("qa")
-    ).collect()
-
-    # bracket id -> [group, lo, hi, ranks]
-    brackets: dict[int, list] = {}
-    needs: list[tuple[str, float, float, int, int]] = []  # (group, p, h, r0, r1)
-    for row in stats:
-        n = row["n"]
-        approx = dict(zip(fracs, row["qa"]))
-        for p in probs:
-            h = p * (n - 1)
-            r0, r1 = math.floor(h), math.ceil(h)
-            needs.append((row["g"], p, h, r0, r1))
-            for r in {r0, r1}:
-                if n <= limit:
-                    key = (row["g"], None, None)
-                else:
-                    key = (row["g"], approx[min(1.0, max(0.0, p - eps))], approx[min(1.0, max(0.0, p + eps))])
-                brackets.setdefault(key, set()).add(r)
-
-    def in_bracket(key):
-        g, lo, hi = key
-        cond = F.col("g") == F.lit(g)
-        if lo is not None:
-            cond = cond & F.col("x").between(F.lit(lo), F.lit(hi))
-        return cond
-
-    def below(key):
-        g, lo, _ = key
-        if lo is None:
-            return F.lit(False)
-        return (F.col("g") == F.lit(g)) & (F.col("x") < F.lit(lo))
-
-    keys = list(brackets)
-    resolved: dict[tuple, tuple[int, int]] = {}
-    for _ in range(6):
-        pending = [k for k in keys if k not in resolved]
-        if not pending:
-            break
-        counted = data.agg(
-            *[F.count_if(below(k)).alias(f"b{i}") for i, k in enumerate(pending)],
-            *[F.count_if(in_bracket(k)).alias(f"w{i}") for i, k in enumerate(pending)],
-        ).collect()[0]
-        narrowed = []
-        for i, k in enumerate(pending):
-            nb, nw = counted[f"b{i}"], counted[f"w{i}"]
-            ranks = brackets[k]
-            covered = min(ranks) >= nb and max(ranks) < nb + nw
-            if covered and (nw <= limit or (k[1] is not None and k[1] == k[2])):
-                resolved[k] = (nb, nw)
-                continue
-            g = k[0]
-            if not (min(ranks) >= nb and max(ranks) < nb + nw):
-                new_key = (g, None, None) if k[1] is None else (g, float("-inf"), float("inf"))
-                if new_key == k:
-                    raise RuntimeError("quantile bracket does not cover its ranks")
-                narrowed.append((k, new_key, None))
-            else:
-                narrowed.append((k, None, (nb, nw)))
-        for old, new_key, counts in narrowed:
-            ranks = brackets.pop(old)
-            keys.remove(old)
-            if counts is None:
-                brackets.setdefault(new_key, set()).update(ranks)
-                keys.append(new_key)
-                continue
-            nb, nw = counts
-            sub = data.where(in_bracket(old))
-            inner = sorted({min(1.0, max(0.0, (r - nb) / max(nw - 1, 1) + d)) for r in ranks for d in (-eps, eps)})
-            approx = sub.agg(F.percentile_approx("x", inner, accuracy).alias("qa")).collect()[0]["qa"]
-            lookup = dict(zip(inner, approx))
-            for r in ranks:
-                q = (r - nb) / max(nw - 1, 1)
-                lo = lookup[min(1.0, max(0.0, q - eps))]
-                hi = lookup[min(1.0, max(0.0, q + eps))]
-                key = (old[0], lo, hi)
-                brackets.setdefault(key, set()).add(r)
-                if key not in keys:
-                    keys.append(key)
-    if any(k not in resolved for k in keys):
-        raise RuntimeError("exact quantile search did not converge")
-
-    # a bracket whose two ends are equal holds one repeated value: no gathering
-    constant = [k for k in keys if k[1] is not None and k[1] == k[2]]
-    to_gather = [k for k in keys if k not in constant]
-    gathered = data.agg(
-        F.lit(0).alias("_"),
-        *[F.sort_array(F.collect_list(F.when(in_bracket(k), F.col("x")))).alias(f"v{i}")
-          for i, k in enumerate(to_gather)],
-    ).collect()[0]
-    order_stats: dict[str, dict[int, float]] = {}
-    for k in constant:
-        for r in brackets[k]:
-            order_stats.setdefault(k[0], {})[r] = k[1]
-    for i, k in enumerate(to_gather):
-        nb, _ = resolved[k]
-        values = gathered[f"v{i}"]
-        for r in brackets[k]:
-            order_stats.setdefault(k[0], {})[r] = values[r - nb]
-
-    rows = []
-    for g, p, h, r0, r1 in needs:
-        if h < 0:
-            rows.append((g, float(p), None))
-        else:
-            rows.append((g, float(p), float(_interpolate(order_stats[g], h))))
-    schema = T.StructType([
-        T.StructField(group, long_df.schema[group].dataType, True),
-        T.StructField("p", T.DoubleType(), False),
-        T.StructField("value", T.DoubleType(), True),
-    ])
-    return spark.createDataFrame(rows, schema)
+    x = F.col(value).cast("double")
+    counts = long_df.select(F.col(group).alias("g"), x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x")).groupBy("g", "x").agg(F.count(F.lit(1)).alias("n"))
+    cuts = [i / QUANTILE_RANGES for i in range(1, QUANTILE_RANGES)]
+    borders = counts.groupBy("g").agg(F.percentile_approx("x", cuts, 10_000).alias("borders"), F.sum("n").alias("total"))
+    ranged = counts.join(F.broadcast(borders), "g").withColumn("range", F.size(F.filter("borders", lambda border: border < F.col("x")))).drop("borders")
+    earlier = Window.partitionBy("g").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("g", "range").agg(F.sum("n").alias("rows")).select("g", "range", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("g", "range").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = ranged.join(F.broadcast(offsets), ["g", "range"]).withColumn("upto", F.col("offset") + F.sum("n").over(within))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("upto") - F.col("n")) & (rank < F.col("upto")), F.col("x")))
+
+    found = []
+    for p in probs:
+        place = F.lit(float(p)) * (F.col("total") - 1)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        share = F.max(place - F.floor(place))
+        found.append(F.struct(F.lit(float(p)).alias("p"), F.when(low == high, low).otherwise(low + share * (high - low)).alias("value")))
+    rows = upto.groupBy("g").agg(F.array(*found).alias("found"))
+    return rows.select(F.col("g").alias(group), F.inline("found"))
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import collapse_spaces, star_polarity
+from vitrine.functions.columns import collapse_spaces, star_polarity, trim_space
 from vitrine.functions.text import clean_text, with_accents_stripped, with_bigrams, word_tokens
 
 # Portuguese stop words used when no other list is given (lower-case ASCII,
@@ -49,7 +49,7 @@ def dedup_report(features: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_with_text"),
         F.count(F.lit(1)).cast("long").alias("unique_texts"),
         (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicates_removed"),
-        F.count_if(F.length(F.trim(F.col("review_comment_message"))) == 0).cast("long").alias("blank_texts"),
+        F.count_if(F.length(trim_space("review_comment_message")) == 0).cast("long").alias("blank_texts"),
     )
 
 

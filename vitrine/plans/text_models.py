@@ -11,7 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import star_polarity
+from vitrine.functions.columns import star_polarity, trim_space
 from vitrine.operators import sentiment as sent
 from vitrine.operators import text_model as tm
 from vitrine.operators.review_model import macro_metrics, summarise_macro
@@ -40,7 +40,7 @@ def scored_reviews(spark: SparkSession, data_dir: str, model_path: str | None =
     key = stage_key("sentiment-v1", version, model_path or "lexicon")
 
     def build():
-        texts = review_texts(features).where(F.length(F.trim("review_comment_message")) > 0)
+        texts = review_texts(features).where(F.length(trim_space("review_comment_message")) > 0)
         return sent.score_texts(texts.select("order_id", "review_score", "review_comment_message"),
                                 model_path=model_path, tokenizer_path=tokenizer_path)
 

@@ -77,7 +77,7 @@ REVIEW_TEXT_DEDUP_REPORT_SQL = ITEM_FEATURES_SQL + """, per_text AS (
     SELECT order_id, review_comment_message, count(*) AS n FROM features WHERE tiene_comentario = 1 GROUP BY ALL
 )
 SELECT coalesce(sum(n), 0) AS rows_with_text, count(*) AS unique_texts, coalesce(sum(n), 0) - count(*) AS duplicates_removed,
-       count(*) FILTER (WHERE length(trim(review_comment_message, ' ')) = 0) AS blank_texts
+       count(*) FILTER (WHERE regexp_full_match(review_comment_message, '\\s*')) AS blank_texts
 FROM per_text
 """
 

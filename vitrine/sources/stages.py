@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.session import scratch_dir
 
-STAGE_FORMAT_VERSION = "1"
+STAGE_FORMAT_VERSION = "2"
 
 
 class StageStore:
