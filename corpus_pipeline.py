@@ -48,7 +48,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """All documents, with personal data in their text replaced by its kind, and their length brought up to date."""
     name = _new_name(docs, "personal_data")
     found = pii_crf.inspected(docs, into=name)
-    clean = found.withColumn("text", pii_crf.masked(F.col("text"), F.col(f"{name}.spans")))
+    clean = found.withColumn("text", F.col(f"{name}.masked"))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)

@@ -30,7 +30,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Ends every document; the vocabulary has no padding or separator token of its own.
 END_ID = 2
 #: Pieces of text whose ids a worker remembers at most; it then starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 
 # No token of the vocabulary spans white space, or the end of a run of letters. In a text of Latin-1 characters such
 # runs are easy to tell; in others one is only cut off before an ASCII sign or digit, where no accent can follow.

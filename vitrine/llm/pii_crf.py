@@ -274,49 +274,44 @@ def _listed(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+def _masked(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
+    """The text with each span replaced by its kind in brackets; overlapping spans become one."""
+    if not spans:
+        return text
+    parts, end = [], 0
+    for start, kind, stop in spans:
+        if start >= end:
+            parts += [text[end:start], f"[{KINDS[kind].upper()}]"]
+        end = max(end, stop)
+    return "".join(parts) + text[end:]
+
+
 def personal_data(text: Column | str) -> Column:
     """What personal data a text holds, as a struct.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count the matches of the
     fixed patterns and ``base_sha256`` is a checksum of their list; ``spans``
     lists these and what the field adds where no pattern matched, each as
-    ``kind:start:end`` in characters, the end exclusive, by start. Null counts
-    as empty; an empty text has no spans.
+    ``kind:start:end`` in characters, the end exclusive, by start. ``masked``
+    is the text with the kind of each span in its place. Null counts as empty
+    and stays null when masked; an empty text has no spans.
     """
     model = trained()
 
     def arrow(texts: pa.Array) -> pa.Array:
-        plain = [t or "" for t in texts.to_pylist()]
-        rows = []
-        for text, added in zip(plain, found_spans(plain, model)):
+        given = texts.to_pylist()
+        plain, rows = [t or "" for t in given], []
+        for text, whole, added in zip(plain, given, found_spans(plain, model)):
             fixed = fixed_spans(text)
             free = [s for s in added if not any(s[0] < f[2] and f[0] < s[2] for f in fixed)]
-            kinds = [kind for _, kind, _ in fixed]
-            rows.append((*(kinds.count(k) for k in range(len(KINDS))), hashlib.sha256(_listed(fixed).encode()).hexdigest(), _listed(sorted(fixed + free))))
-        kinds = [pa.int64()] * len(KINDS) + [pa.string()] * 2
+            kinds, spans = [kind for _, kind, _ in fixed], sorted(fixed + free)
+            rows.append((*(kinds.count(k) for k in range(len(KINDS))), hashlib.sha256(_listed(fixed).encode()).hexdigest(), _listed(spans), _masked(whole, spans)))
+        kinds = [pa.int64()] * len(KINDS) + [pa.string()] * 3
         columns = zip(*rows) if rows else [[]] * len(kinds)
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[*(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[*(f"n_{k}" for k in KINDS), "base_sha256", "spans", "masked"])
 
     fields = ",".join(f"n_{k}:bigint" for k in KINDS)
-    return F.arrow_udf(arrow, f"struct<{fields},base_sha256:string,spans:string>").asNondeterministic()(text)
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span of :func:`personal_data` replaced by its kind in brackets; overlapping spans become one."""
-    def arrow(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        out = []
-        for text, listed in zip(texts.to_pylist(), lists.to_pylist()):
-            if text and listed:
-                parts, end = [], 0
-                for kind, low, high in (s.split(":") for s in listed.split(",")):
-                    if int(low) >= end:
-                        parts += [text[end : int(low)], f"[{kind.upper()}]"]
-                    end = max(end, int(high))
-                text = "".join(parts) + text[end:]
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return F.arrow_udf(arrow, "string")(text, spans)
+    return F.arrow_udf(arrow, f"struct<{fields},base_sha256:string,spans:string,masked:string>").asNondeterministic()(text)
 
 
 def inspected(documents: DataFrame, text: str = "text", into: str = "personal_data") -> DataFrame:

@@ -25,7 +25,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers, and how many fixed patterns matched."""
-    return pii_crf.inspected(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "personal_data.*")
+    return pii_crf.inspected(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "personal_data.*").drop("masked")
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
