@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import collapse_spaces, trim_space
 from vitrine.functions.text import clean_text
+from vitrine.operators import review_model as rm
 from vitrine.operators.profile import exact_quantiles
 
 
@@ -27,3 +28,17 @@ def test_all_white_space_and_styled_letters(spark):
     row = spark.createDataFrame([("\t\n casa   nova\r\n", "\U0001d428\U0001d42d\U0001d422\U0001d426\U0001d428 bomé")], "a string, b string")
     trimmed, single, clean = row.select(trim_space("a"), collapse_spaces("a"), clean_text("b")).first()
     assert (trimmed, single, clean) == ("casa   nova", "casa nova", "otimo bome")
+
+
+def test_importances_are_named_by_slot(spark):
+    names = rm.BASE_NUMERIC + rm.HISTORY + rm.TEMPORAL + rm.GEO
+    telling = rm.CATEGORICAL[1]
+    rows = spark.range(400).select(
+        *[(F.xxhash64("id", F.lit(n)) % 7).cast("double").alias(n) for n in names],
+        *[F.concat(F.lit("c"), (F.col("id") % 4 if c == telling else F.pmod(F.xxhash64("id", F.lit(c)), F.lit(3))).cast("string")).alias(c) for c in rm.CATEGORICAL],
+        (F.col("id") % 4 < 2).cast("double").alias("target"), F.lit(1.0).alias("weight"),
+    )
+    model = rm.classifier_pipeline(32, rounds=2).fit(rows)
+    importances = model.stages[-1].featureImportances.toArray()
+    found = rm.feature_names(model)
+    assert len(found) == len(importances) and found[int(importances.argmax())] == telling
