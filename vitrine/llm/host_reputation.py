@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.shared import stored
+
 #: (host, path) -> verdict. A rule also covers subdomains; the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Public suffixes of two labels; all others have one.
@@ -81,11 +83,12 @@ def _prior_strength(groups: DataFrame) -> float:
 def reputation(outcomes: DataFrame) -> DataFrame:
     """``host``, ``pages``, ``bad_share`` and ``lower_bound`` for every host of the labelled pages (host, bad).
 
-    Pages without a label (null) do not count.
+    Pages without a label (null) do not count. The counts of each host are
+    stored, so that the pages themselves are read and judged once.
     """
     counts = [F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad")]
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
-    hosts = outcomes.where("bad is not null").groupBy("host").agg(*counts)
+    hosts = stored(outcomes.where("bad is not null").groupBy("host").agg(*counts), "hosts")
     hosts = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", suffix(F.col("host")))
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
