@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.session import scratch_dir
 
 BATCH_BYTES = 4 << 20
+#: A key is frequent if it has more than one in so many of all rows; there are never more frequent keys than this.
+FREQUENT = 1000
 
 
 def bound_batches(df: DataFrame) -> DataFrame:
@@ -31,3 +34,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_dir(spark)}/vitrine-llm/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` joined to the one row that ``groups`` has for their ``key``; rows without one go.
+
+    ``size`` counts the rows of each key. Frequent keys, which would fill one
+    task each, are few by definition and are sent to all tasks instead.
+    """
+    share = F.col(size) * FREQUENT > rows.count()
+    frequent = F.broadcast(groups.where(share))
+    others = rows.join(frequent.select(key), key, "left_anti").join(groups.where(~share).hint("merge"), key)
+    return rows.join(frequent, key).unionByName(others)
