@@ -76,15 +76,13 @@ def bag_tokens(cleaned: DataFrame, stop_words=PORTUGUESE_STOP_WORDS) -> DataFram
 def top_tokens(tokens: DataFrame, limits: dict[str, int]) -> DataFrame:
     """Per bag the top-n tokens by count (ties by token), with bag totals."""
     counts = tokens.groupBy("bag", "token").agg(F.count(F.lit(1)).cast("long").alias("count"))
-    by_bag = Window.partitionBy("bag")
-    ranked = counts.select(
-        "bag", "token", "count",
-        F.row_number().over(by_bag.orderBy(F.col("count").desc(), F.col("token"))).cast("int").alias("rank"),
-        F.sum("count").over(by_bag).cast("long").alias("bag_tokens"),
-        F.max("count").over(by_bag).alias("bag_max"),
-    )
+    totals = counts.groupBy("bag").agg(F.sum("count").cast("long").alias("bag_tokens"), F.max("count").alias("bag_max"))
+    # A rank filtered by a constant lets each task keep only its own first words before the shuffle.
+    order = Window.partitionBy("bag").orderBy(F.col("count").desc(), F.col("token"))
+    first = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max(limits.values()))
     limit = F.coalesce(*[F.when(F.col("bag") == b, F.lit(n)) for b, n in limits.items()], F.lit(0))
-    return ranked.filter(F.col("rank") <= limit)
+    return first.where(F.col("rank") <= limit).join(F.broadcast(totals), "bag").select(
+        "bag", "token", "count", "rank", "bag_tokens", "bag_max")
 
 
 def search(texts: DataFrame, phrase: str, score_range: tuple[int, int] | None = None, limit: int = 80,

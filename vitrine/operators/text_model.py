@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import star_polarity
 from vitrine.functions.text import clean_text
+from vitrine.operators.split import with_test_part
 from vitrine.operators.text import tfidf_documents, tfidf_weights
 
 LABELS = ("negativo", "neutro", "positivo")
@@ -21,9 +22,8 @@ def labelled_documents(texts: DataFrame) -> DataFrame:
     """Documents with non-blank clean text and a score, their label and split side."""
     docs = tfidf_documents(texts.where(F.length(clean_text("review_comment_message")) > 0)).where(
         F.col("review_score").isNotNull())
-    bucket = F.pmod(F.xxhash64(F.lit(SPLIT_SALT), F.col("order_id"), F.col("text_hash")), F.lit(10_000))
-    return docs.select("*", star_polarity("review_score").alias("label"),
-                       (bucket < int(TEST_SHARE * 10_000)).alias("is_test"))
+    return with_test_part(docs.withColumn("label", star_polarity("review_score")), ["order_id", "text_hash"], "label",
+                          TEST_SHARE, SPLIT_SALT)
 
 
 @F.udf(VectorUDT())

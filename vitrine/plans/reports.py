@@ -50,8 +50,8 @@ def ranked(df: DataFrame, order: list, n: int | None = None, name: str = "rank")
 
 def with_min_support(df: DataFrame, column: str, minimum: int) -> DataFrame:
     """Rows with column >= minimum; all rows when none qualifies."""
-    best = F.max(column).over(Window.partitionBy())
-    return df.withColumn("_best", best).filter((F.col(column) >= minimum) | (F.col("_best") < minimum)).drop("_best")
+    enough = df.where(F.col(column) >= minimum)
+    return df if enough.isEmpty() else enough
 
 
 # -- profiling ----------------------------------------------------------------
@@ -263,7 +263,6 @@ WHERE rk <= 10
 
 def seller_volume_and_lateness(spark: SparkSession, data_dir: str, min_orders: int = 20) -> DataFrame:
     prof = with_min_support(_delivery_profile(item_features(spark, data_dir), "seller_id"), "pedidos", min_orders)
-    prof = prof.cache()
     volume = ranked(prof, [F.col("pedidos").desc(), F.col("seller_id")], 10).withColumn("ranking", F.lit("volume"))
     late = ranked(prof, [F.col("pct_demorado").desc_nulls_last(), F.col("seller_id")], 10).withColumn(
         "ranking", F.lit("late"))
@@ -291,6 +290,32 @@ FROM ranked WHERE rk <= 10
 """
 
 
+def delivery_promise_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller state and purchase month: orders delivered within the estimate, and the estimate's mean error in days.
+
+    An order counts once per state of its sellers; the error is negative for parcels that come early.
+    """
+    delivered = item_features(spark, data_dir).where("envio_demorado is not null")
+    orders = delivered.groupBy("seller_state", "mes_compra", "order_id").agg(
+        F.max("envio_demorado").alias("late"), F.max("dias_vs_estimado").alias("error"))
+    return orders.groupBy("seller_state", "mes_compra").agg(
+        F.count(F.lit(1)).alias("orders"),
+        (F.avg((F.col("late") == 0).cast("double")) * 100.0).alias("pct_within_estimate"),
+        F.avg("error").alias("mean_error_days"),
+    )
+
+
+DELIVERY_PROMISE_ACCURACY_SQL = ITEM_FEATURES_SQL + """, orders AS (
+    SELECT DISTINCT seller_state, mes_compra, order_id, envio_demorado, dias_vs_estimado
+    FROM features WHERE envio_demorado IS NOT NULL
+)
+SELECT seller_state, mes_compra, count(*) AS orders,
+       100e0 * count(*) FILTER (envio_demorado = 0) / count(*) AS pct_within_estimate,
+       avg(dias_vs_estimado) AS mean_error_days
+FROM orders GROUP BY seller_state, mes_compra
+"""
+
+
 def state_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_features(spark, data_dir).groupBy("customer_state").agg(
         _orders().alias("pedidos"),

@@ -73,6 +73,21 @@ def sentiment_tone_distribution(spark: SparkSession, data_dir: str) -> DataFrame
                        F.try_divide(F.col("count") * 100.0, F.nullif(total, F.lit(0))).alias("pct"))
 
 
+def tone_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review texts by tone and stars, all 25 pairs, with each pair's share of its tone and of its stars."""
+    counts = scored_reviews(spark, data_dir).groupBy("sentimiento", "review_score").agg(F.count(F.lit(1)).alias("n"))
+    pairs = spark.createDataFrame([(c, s) for c in sent.CLASSES for s in range(1, 6)], "sentimiento string, review_score int")
+    full = pairs.join(counts, ["sentimiento", "review_score"], "left").select(
+        "sentimiento", "review_score", F.coalesce("n", F.lit(0)).cast("long").alias("count"))
+    return full.select("*", _share_of("sentimiento").alias("pct_of_tone"), _share_of("review_score").alias("pct_of_stars"))
+
+
+def _share_of(*group: str) -> F.Column:
+    """``count`` in percent of all counts of its group; null if these are 0."""
+    total = F.sum("count").over(Window.partitionBy(*group))
+    return F.try_divide(F.col("count") * 100.0, F.nullif(total, F.lit(0)))
+
+
 def text_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     s = scored_reviews(spark, data_dir)
     agree = (F.col("polaridad_texto") == F.col("polaridad_estrellas")).cast("double")
@@ -161,7 +176,7 @@ def _text_classifier(spark: SparkSession, data_dir: str):
                               ).write.parquet(f"{folder}/top_terms")
         tm.predict(model, vectors).write.parquet(f"{folder}/predictions")
 
-    folder, _ = materialise_folder(pipe.store, "text_classifier", stage_key("text-clf-v1", version), build,
+    folder, _ = materialise_folder(pipe.store, "text_classifier", stage_key("text-clf-v2", version), build,
                                    marker="predictions/_SUCCESS")
     return folder
 
@@ -205,6 +220,20 @@ def text_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", "accuracy", "f1_macro", *[f"recall_{c}" for c in tm.LABELS], "n_test")
 
 
+def text_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real against predicted class of the trained classifier and of the word-list scorer, on the same held-out texts."""
+    classes = ("negativo", "neutral", "positivo")
+    models = F.explode(F.create_map(F.lit("tfidf"), "predicted", F.lit("lexicon"), "polaridad_texto"))
+    both = _both_models(spark, data_dir).select(F.col("label").alias("real"), models.alias("model", "predicted"))
+    counts = both.replace("neutro", "neutral", ["real", "predicted"]).groupBy("model", "real", "predicted").agg(
+        F.count(F.lit(1)).alias("n"))
+    cells = spark.createDataFrame([(m, r, p) for m in ("tfidf", "lexicon") for r in classes for p in classes],
+                                  "model string, real string, predicted string")
+    full = cells.join(counts, ["model", "real", "predicted"], "left").select(
+        "model", "real", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("count"))
+    return full.withColumn("pct", _share_of("model", "real"))
+
+
 def text_model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     both = _both_models(spark, data_dir)
     own_right = F.col("predicted") == F.col("label")

@@ -47,10 +47,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(cols)
 
 
-def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
-        as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        return spark.read.options(**CSV_OPTIONS).schema(as_text).csv(path)
+        # all columns as text, named by the header, which may start with a byte-order mark
+        rows = spark.read.options(**CSV_OPTIONS).csv(path)
+        return rows.toDF(*[c.strip().lstrip("\ufeff") for c in rows.columns])
     return spark.read.parquet(path)
 
 
@@ -62,7 +63,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str, fmt: str | None =
     for candidate in formats:
         path = source_path(data_dir, name, candidate)
         try:
-            df = _read(spark, path, candidate, schema)
+            df = _read(spark, path, candidate)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 continue
