@@ -90,6 +90,21 @@ def test_near_duplicates_form_groups(documents):
     assert all(groups[i].group_id == i for i in (0, 1, 2, 3, 7, 8, 9, 10, 11, 12, 13, 14))
 
 
+def test_copies_meet_through_an_original_in_their_middle(spark):
+    """Each copy resembles the original, hardly any two copies resemble each other."""
+    original, rng, texts = prose(50, 200).split(), random.Random(1), []
+    for n in range(61):
+        copy = list(original)
+        for at in rng.sample(range(5, 195), 0 if n == 30 else 4):
+            copy[at] = f"edit{n}x{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    alike = order_minhash.aligned_similarity(pa.array([texts[30]] * 61), pa.array(texts)) >= order_minhash.SIMILARITY
+    groups = {r.doc_id: r.group_id for r in order_minhash.near_duplicates(docs).collect()}
+    linked = {groups[i] for i in np.flatnonzero(alike).tolist()}
+    assert alike.sum() > 40 and linked == {groups[30]}
+
+
 def test_substituted_benchmark_passages_are_found(spark):
     items = [(i, prose(100 + i, 30)) for i in range(8)] + [(8, None), (9, "too short")]
     changed = items[0][1].split()

@@ -4,30 +4,36 @@ A text is read as its 5-word shingles, each labelled with how often it has
 occurred before. For every band the two shingles with the smallest hashes are
 kept in the order in which they stand in the text, so texts with the same
 shingles in another order tend to differ. Texts that share the pair of a band
-are compared with the first text of that bucket, and once more with the first
-one of those that also share the next band: one comparison per text and
-bucket, never one per pair of texts.
+form a bucket.
 
 Two texts that share 80 % of their shingles in order agree in a band with
 probability 0.64. They are aligned if they agree in two of the twelve bands,
-which all but one in ten thousand such pairs do, and if neither has under 80 %
-of the other's shingles. The alignment decides: shingles in common, in the
-same order, over all shingles of either text must reach 0.8. Links join texts
-into groups.
+which all but one in ten thousand such pairs do, and if their counts of
+shingles, in all and by class, allow that much in common. The alignment
+decides: shingles in common, in the same order, over all shingles of either
+text must reach 0.8. Links join texts into groups.
+
+Copies of one text need not resemble each other, so one comparison per text
+and bucket is not enough. Each round picks heads in every bucket, texts with
+the commonest bands first, and compares them with the texts of the bucket that
+are not yet in their group. A head is then done with. Rounds take more and
+more heads and end when the texts left in each bucket are all of one group, so
+every pair that agrees in two bands was compared or joined by others.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.shared import bound_batches, stored
+from vitrine.llm.shared import bound_batches, stored, with_group
 from vitrine.llm.wordhash import TextBatch, mix, prefix_hash, slices, span_hash
 
 SHINGLE_WORDS = 5
@@ -35,6 +41,10 @@ SIMILARITY = 0.8
 BANDS = 12
 #: Bands in which two texts must agree before they are aligned.
 AGREEING_BANDS = 2
+#: Classes, by hash, in which the shingles of a text are counted.
+CLASSES = 64
+#: Each round takes up to so many times the heads of the one before from a bucket.
+MORE_HEADS = 64
 
 
 def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,6 +97,13 @@ def sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def class_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row for each text: how many of its shingles are in each of ``CLASSES`` classes."""
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = text_of * CLASSES + (hashes % np.uint64(CLASSES)).astype(np.int64)
+    return np.bincount(at, minlength=(len(bounds) - 1) * CLASSES).reshape(-1, CLASSES)
+
+
 def _in_order(positions: list[int]) -> int:
     """Length of the longest increasing run that can be picked from ``positions``."""
     tails: list[int] = []
@@ -121,6 +138,71 @@ def aligned_similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return common / np.maximum(n_a + n_b - common, 1)
 
 
+def _may_be_alike(band: Column) -> Column:
+    """Whether a head and a text of its bucket have to be aligned; true in the first band in which they agree only.
+
+    Texts that differ in d shingles have counts by class that differ by d at
+    most, so no pair of the wanted similarity fails for its counts.
+    """
+    agree = [F.col("head_bands")[n] == F.col("bands")[n] for n in range(BANDS)]
+    earlier = reduce(Column.__or__, [(band > n) & same for n, same in enumerate(agree)])
+    agreeing = reduce(Column.__add__, [same.cast("int") for same in agree])
+    apart = F.aggregate(F.zip_with("head_classes", "classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, one: total + one)
+    close = F.least("shingles", "head_shingles") >= SIMILARITY * F.greatest("shingles", "head_shingles")
+    allowed = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("shingles") + F.col("head_shingles")) + 1e-6
+    return ~earlier & (agreeing >= AGREEING_BANDS) & close & (apart <= allowed)
+
+
+def _candidates(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``head`` and ``id`` of all texts to align: heads with the texts of their buckets that are in other groups."""
+    full = members.join(sketched, "id")
+    heads = full.where("is_head").select("bucket", *[F.col(c).alias(f"head_{c}") for c in ("id", "group", "shingles", "bands", "classes")])
+    # Two heads of a bucket meet once.
+    others = (F.col("group") != F.col("head_group")) & (~F.col("is_head") | (F.col("head_id") < F.col("id")))
+    return heads.join(full, "bucket").where(others & _may_be_alike(F.col("band"))).select(F.col("head_id").alias("head"), "id")
+
+
+def _groups(distinct: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """``(id, component)`` for every text of ``distinct`` that has near-duplicates; None if there are none."""
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = aligned_similarity(batch.column(2), batch.column(3)) >= SIMILARITY
+            yield batch.select([0, 1]).filter(pa.array(alike))
+
+    banded = distinct.select("id", F.posexplode("bands").alias("band", "pair")).select("id", "band", F.xxhash64("band", "pair").alias("bucket"))
+    sizes = stored(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    shared = stored(with_group(banded, sizes, "bucket", "size"), "shared")
+    common = shared.groupBy("id").agg(F.sum("size").alias("weight"), F.count("*").alias("n")).where(F.col("n") >= AGREEING_BANDS).drop("n")
+    sketched = stored(distinct.join(common.hint("merge"), "id"), "sketched")
+    # The ids grow with the corpus, so they are never broadcast: texts move once, then only those to be aligned.
+    needed = stored(texts.join(sketched.select("id").hint("merge"), "id", "left_semi"), "texts")
+
+    members = shared.select("id", "band", "bucket").join(sketched.select("id", "weight"), "id").withColumn("group", F.col("id"))
+    links, groups, most = None, None, 1
+    while True:
+        members = stored(members, "members")
+        several = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        members = members.join(several, "bucket", "left_semi")
+        best = members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(most)).alias("part")).agg(F.max(F.struct("weight", "id")).alias("best"))
+        heads = stored(best.select("bucket", F.col("best.id").alias("id"), F.lit(True).alias("chosen")), "heads")
+        if heads.isEmpty():
+            return groups
+        marked = members.join(heads, ["bucket", "id"], "left").withColumn("is_head", F.coalesce("chosen", F.lit(False))).drop("chosen")
+        marked = stored(marked, "marked")
+        candidates = stored(_candidates(marked, sketched), "candidates")
+        left, right = needed.toDF("head", "head_text"), needed
+        aligned = candidates.join(left, "head").join(right, "id").select(F.col("head").alias("a"), F.col("id").alias("b"), "head_text", "text")
+        found = stored(aligned.mapInArrow(verify, f"a {kind}, b {kind}"), "links")
+        members = marked.where("not is_head").drop("is_head")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = components(links)
+            members = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+        most *= MORE_HEADS
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``group_id`` and ``copy_of`` for every row of ``documents``.
 
@@ -134,40 +216,22 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             hashes, bounds, whole = labelled_shingles(batch.column(1))
             full = np.flatnonzero(np.diff(bounds))
             bands = pa.FixedSizeListArray.from_arrays(pa.array(sketches(hashes, bounds).view(np.int64).ravel()), BANDS)
+            classes = pa.FixedSizeListArray.from_arrays(pa.array(class_counts(hashes, bounds)[full].astype(np.int32).ravel()), CLASSES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(full)), pa.array(whole[full].view(np.int64)), pa.array(np.diff(bounds)[full]), bands.cast(pa.list_(pa.int64()))], names=["id", "words", "shingles", "bands"]
+                [batch.column(0).take(pa.array(full)), pa.array(whole[full].view(np.int64)), pa.array(np.diff(bounds)[full]), bands.cast(pa.list_(pa.int64())), classes.cast(pa.list_(pa.int32()))],
+                names=["id", "words", "shingles", "bands", "classes"],
             )
 
     texts = bound_batches(documents).select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-    rows = stored(texts.mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, words bigint, shingles bigint, bands array<bigint>"), "sketches")
+    rows = stored(texts.mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, words bigint, shingles bigint, bands array<bigint>, classes array<int>"), "sketches")
 
     # Documents with the same words share all bands, so one of them stands for all.
     firsts = rows.groupBy("words").agg(F.min("id").alias("copy_of"))
     copies = rows.select("id", "words").join(firsts, "words").groupBy("id").agg(F.min("copy_of").alias("copy_of"))
-    distinct = rows.join(firsts, (rows.id == firsts.copy_of) & (rows.words == firsts.words)).select("id", "shingles", "bands")
-    distinct = stored(distinct, "distinct")
-    band = F.posexplode("bands").alias("band", "pair")
-    following = F.element_at("bands", (F.col("band") + 1) % BANDS + 1)
-    pairs = distinct.select("id", "bands", band).select("id", F.explode(F.array(F.xxhash64("band", "pair"), F.xxhash64("band", "pair", following))).alias("bucket"))
-    heads = pairs.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
-    compared = pairs.join(heads.select("bucket", "head"), "bucket").where("id != head").select("head", "id").distinct()
-    compared = compared.join(distinct.toDF("head", "head_shingles", "head_bands"), "head").join(distinct, "id")
-    agreeing = F.size(F.filter(F.zip_with("head_bands", "bands", lambda x, y: x == y), lambda same: same))
-    close = F.least("shingles", "head_shingles") >= SIMILARITY * F.greatest("shingles", "head_shingles")
-    candidates = stored(compared.where(close & (agreeing >= AGREEING_BANDS)).select("head", "id"), "candidates")
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = aligned_similarity(batch.column(2), batch.column(3)) >= SIMILARITY
-            yield batch.select([0, 1]).filter(pa.array(alike))
-
-    # The ids grow with the corpus, so they are never broadcast: texts move once, then only those to be aligned.
-    named = candidates.select("id").union(candidates.select("head")).distinct()
-    needed = stored(texts.join(named.hint("merge"), "id", "left_semi"), "texts")
-    left, right = needed.toDF("head", "head_text"), needed
-    kind = texts.schema["id"].dataType.simpleString()
-    linked = candidates.join(left, "head").join(right, "id").select(F.col("head").alias("a"), F.col("id").alias("b"), "head_text", "text")
-    groups = components(linked.mapInArrow(verify, f"a {kind}, b {kind}"))
+    distinct = rows.join(firsts, (rows.id == firsts.copy_of) & (rows.words == firsts.words)).select("id", "shingles", "bands", "classes")
+    groups = _groups(stored(distinct, "distinct"), texts)
+    if groups is None:
+        groups = firsts.select(F.col("copy_of").alias("id"), F.col("copy_of").alias("component")).limit(0)
     # Copies take the group of the text that stands for them.
     found = copies.join(groups.withColumnRenamed("id", "copy_of"), "copy_of", "left").select("id", "copy_of", F.coalesce("component", "copy_of").alias("group_id"))
     everyone = texts.select("id").distinct().join(found, "id", "left")
