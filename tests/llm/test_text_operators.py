@@ -181,6 +181,25 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert text_density.main_text("<div>" * 3000 + "deep text") == "deep text"
 
 
+@pytest.mark.parametrize("sizes", [(5, 5), (8, 3), (3, 8, 1)])
+@pytest.mark.parametrize("outer, inner", [("article", "section"), ("div", "div")])
+def test_main_text_keeps_all_sections(sizes, outer, inner):
+    parts = [[prose(100 * n + i, 60) for i in range(size)] for n, size in enumerate(sizes)]
+    sections = "".join(f"<{inner}><h2>Part {n}</h2>" + "".join(f"<p>{p}</p>" for p in part) + f"</{inner}>" for n, part in enumerate(parts))
+    links = "".join(f"<li><a href=/{i}>page {i}</a></li>" for i in range(9))
+    html = f"<body><nav>{links}</nav><{outer}><h1>Title</h1>{sections}</{outer}><div><ul>{links}</ul></div><footer>x</footer></body>"
+    wanted = ["Title", *(line for n, part in enumerate(parts) for line in (f"Part {n}", *part))]
+    assert text_density.main_text(html).split("\n") == wanted
+
+
+def test_main_text_keeps_what_stands_around_a_dense_part():
+    long = [prose(i, 80) for i in range(6)]
+    page = f"<article><h1>Title</h1><div>{''.join(f'<p>{p}</p>' for p in long)}</div><p>The end.</p></article>"
+    assert text_density.main_text(page).split("\n") == ["Title", *long, "The end."]
+    loose = f"<div>{prose(7, 300)}<div>{''.join(f'<p>{p}</p>' for p in long)}</div></div>"
+    assert text_density.main_text(loose).split("\n") == [prose(7, 300), *long]
+
+
 def test_empty_tables_give_no_rows(spark):
     none = empty(spark)
     assert order_minhash.near_duplicates(none).count() == 0

@@ -2,8 +2,10 @@
 
 A node of the page that holds much text in few tags, and little of it in
 links, is dense. The node whose children are densest together holds the
-article. Below it, parts that are less dense than the sparsest node on the way
-from there up to the body, and mostly links, are dropped. Menus, forms,
+article or its largest section. The sparsest node on the way from there up to
+the body sets how dense article text is. The article reaches up to the last
+node on that way with other parts as dense as that, and at least to an article
+element. Parts in it that are less dense, and mostly links, are dropped. Menus, forms,
 adverts and the like are known by their tags, roles and class names.
 """
 
@@ -95,6 +97,12 @@ class Tree(HTMLParser):
             self.open.children.append(data)
 
 
+def _density(chars: int, link_chars: int, tags: int, link_tags: int, page: Node) -> float:
+    tags, links, link_tags = max(tags, 1), max(link_chars, 1), max(link_tags, 1)
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + page.link_chars / page.chars * chars + math.e)
+    return chars / tags * math.log(max(chars / links * tags / link_tags, 1) + 1) / math.log(base + math.e - 1)
+
+
 def _measure(tree: Tree) -> None:
     """Characters, tags and composite density of every node; children come after their parents, so sums run backwards."""
     for node in reversed(tree.nodes):
@@ -105,13 +113,32 @@ def _measure(tree: Tree) -> None:
             up = node.parent
             up.chars, up.tags = up.chars + node.chars, up.tags + node.tags + 1
             up.link_chars, up.link_tags = up.link_chars + node.link_chars, up.link_tags + node.link_tags
-    page = tree.root
     for node in tree.nodes:
         if node.chars and not node.dropped:
-            tags, links, link_tags = max(node.tags, 1), max(node.link_chars, 1), max(node.link_tags, 1)
-            plain = max(node.chars - node.link_chars, 1)
-            base = math.log(node.chars / plain * node.link_chars + page.link_chars / page.chars * node.chars + math.e)
-            node.density = node.chars / tags * math.log(max(node.chars / links * tags / link_tags, 1) + 1) / math.log(base + math.e - 1)
+            node.density = _density(node.chars, node.link_chars, node.tags, node.link_tags, tree.root)
+
+
+def _has_other_part(node: Node, part: Node, least: float, page: Node) -> bool:
+    """Whether a block of ``node`` besides ``part``, or the text that stands in none of its blocks, is dense enough for an article."""
+    blocks = [c for c in node.children if isinstance(c, Node) and not c.dropped and (c.tag in BLOCKS or c is part)]
+    if any(c.density >= least for c in blocks if c is not part):
+        return True
+    chars = node.chars - sum(c.chars for c in blocks)
+    links, link_tags = node.link_chars - sum(c.link_chars for c in blocks), node.link_tags - sum(c.link_tags for c in blocks)
+    return chars > 0 and node.tag != "a" and _density(chars, links, node.tags - sum(c.tags + 1 for c in blocks), link_tags, page) >= least
+
+
+def _article(best: Node, least: float, page: Node) -> Node:
+    """The node that holds all of the article of which ``best`` is the densest part."""
+    top = part = best
+    in_article = best.tag == "article"
+    while part.parent is not None:
+        node = part.parent
+        if node.tag == "article" and not in_article or _has_other_part(node, part, least, page):
+            top = node
+        in_article = in_article or node.tag == "article"
+        part = node
+    return top
 
 
 def _blocks(top: Node, least: float) -> list[str]:
@@ -155,7 +182,7 @@ def main_text(html: str | None) -> str:
     while up.parent is not None:
         up = up.parent
         least = min(least, up.density)
-    return "\n".join(_blocks(best, least))
+    return "\n".join(_blocks(_article(best, least, tree.root), least))
 
 
 def extracted(pages: DataFrame, html: str = "html", into: str = "main_text") -> DataFrame:
