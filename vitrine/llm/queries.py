@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_cnn, host_reputation, order_minhash, packing, phrase_automata, pii_crf, repeated_bytes, repetition, spaced_seeds, text_density
+from vitrine.llm import (
+    byte_cnn,
+    chat_format,
+    collocations,
+    host_reputation,
+    lexical_search,
+    order_minhash,
+    packing,
+    phrase_automata,
+    pii_crf,
+    repeated_bytes,
+    repetition,
+    spaced_seeds,
+    text_density,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +89,27 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id of its group of near-duplicates and of its exact copies."""
     return order_minhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best, to find what it was taken from or what resembles it."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation of (conv_id, turn, role, text) as a training text, read back and told by checksums.
+
+    ``turns_sha256`` covers role and text of all turns, ``loss_sha256`` the text to be learned.
+    """
+    messages = conversations.select("conv_id", "turn", "role", chat_format.as_parts("text").alias("parts"))
+    said = F.transform("turns", lambda one: F.concat(one["role"], F.lit("\n"), one["text"], F.lit("\n")))
+    read = chat_format.read_back(chat_format.formatted(messages))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.col("n_chars").alias("formatted_chars"),
+    )
