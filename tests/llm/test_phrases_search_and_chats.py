@@ -62,11 +62,12 @@ def test_collocations_equal_a_count_by_hand(spark, odd_rows, least, top):
 
 def test_stripes_add_up_to_their_prefixes(spark, odd_rows):
     texts = spark.createDataFrame(odd_rows, SCHEMA).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = collocations.stripes(texts, 1, least=5)
-    pairs = collocations.stripes(texts, 2, words, least=5)
-    known = {(row["lang"], row["next"]): row["n"] for row in words.where("next is not null").collect()}
-    sums = {(row["lang"], row["prefix"]): row["n"] for row in pairs.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).collect()}
-    assert known and known.items() <= sums.items()
+    found = {(row["lang"], row["prefix"], row["next"]): row["n"] for row in collocations.stripes(texts, least=5).collect()}
+    sums = Counter()
+    for (lang, prefix, _), n in found.items():
+        sums[lang, prefix] += n
+    phrases = {(lang, f"{prefix} {word}".strip()): n for (lang, prefix, word), n in found.items() if word and prefix.count(" ") < 2}
+    assert phrases and phrases.items() <= sums.items()
 
 
 def test_no_phrases_in_an_empty_table(spark):

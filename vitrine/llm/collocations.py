@@ -1,26 +1,28 @@
 """Phrases whose words stand together more often than their parts stand apart.
 
 Counts are kept as stripes: each prefix has a counter of the words that follow
-it. One pass over the texts gives the stripes of all prefixes of one length.
-Tasks count what they read, and the counters of a prefix are then added up word
-by word, so a very common prefix is spread over many tasks. Next words below
-the wanted count share one entry, as do ends of pieces, so that a stripe still
-adds up to its prefix.
-
-A phrase can only be frequent if both phrases that are one word shorter are.
-These are marked in a bitmap that every task gets; a phrase marked by chance
-costs time but changes no count.
+it. Tasks count what they read, and the counters of a prefix are then added up
+word by word, so a very common prefix is spread over many tasks. Next words
+below the wanted count share one entry, as do ends of pieces, so that a stripe
+still adds up to its prefix.
+
+Most phrases are rare, and their names would fill the shuffle. So hashes are
+counted first, one length after the other, and only of phrases whose two parts
+that are one word shorter are frequent. Frequent hashes are marked in a bitmap
+of bounded size that every task gets. Stripes name only marked phrases. One
+marked by chance costs time but changes no count.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.shared import bound_batches, stored
@@ -32,13 +34,14 @@ LEAST_COUNT = 30
 SUBSUMED = 80
 TOP = 2000
 SCALE = 2_000_000
-#: Bits of the bitmap for every frequent phrase, and its greatest size: 64 MB.
-BITS_EACH, MOST_BITS = 64, 1 << 29
+#: Hashes are counted modulo this.
+PLACES = 1 << 40
+#: Bits of a bitmap for every frequent phrase, and its greatest size: 32 MB.
+BITS_EACH, MOST_BITS = 64, 1 << 28
 _BITMAP_BITS = 32768
 
 _ENDS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" "))
-_STRIPES = "lang string, prefix string, next string, n bigint"
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, int]:
@@ -49,80 +52,97 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, int]:
     return coded.indices.to_numpy(), coded.dictionary, coded.indices[0].as_py()
 
 
-def _phrase_hashes(numbers: np.ndarray, dictionary: pa.Array, length: int) -> np.ndarray:
-    """A hash of the ``length`` words from each place on."""
-    batch = TextBatch(dictionary)
-    words = span_hash(batch.byte_prefix(), batch.bounds[:-1], batch.bounds[1:])[numbers]
-    count = len(numbers) - length + 1
-    return reduce(lambda before, n: mix(before + words[n : n + count], n), range(1, length), mix(words[:count]))
-
-
-def _counted(texts: pa.Array, length: int, frequent: np.ndarray | None) -> pa.Table:
-    """Stripes of ``texts`` for phrases of ``length`` words: ``prefix``, ``next`` and ``n``."""
-    numbers, dictionary, end = _words(texts)
-    last = numbers[length - 1 :]
-    if frequent is None:
-        counts = pa.table({"next": last[last != end]}).group_by("next", use_threads=False).aggregate([([], "count_all")])
-        prefix = pa.nulls(len(counts), pa.large_binary()).fill_null(b"")
-    else:
-        at = _phrase_hashes(numbers, dictionary, length - 1) % np.uint64(8 * len(frequent))
-        known = (frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        for n in range(length - 1):
-            known &= numbers[n : n + len(known)] != end
-        # What follows counts by name only if the phrase without its first word is frequent too.
-        following = pa.array(last, mask=~known[1:])
-        names = [f"word{n}" for n in range(length - 1)]
-        columns = {name: numbers[n : n + len(last)] for n, name in enumerate(names)}
-        counts = pa.table(columns | {"next": following}).filter(pa.array(known[:-1])).group_by([*names, "next"], use_threads=False).aggregate([([], "count_all")])
-        prefix = pc.binary_join_element_wise(*[dictionary.take(counts[name].combine_chunks()) for name in names], pa.scalar(b" ", pa.large_binary()))
-    following = dictionary.take(counts["next"].combine_chunks())
-    return pa.table({"prefix": prefix.cast(pa.string()), "next": following.cast(pa.string()), "n": counts["count_all"]})
-
-
-def _phrase() -> Column:
-    return F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-
-
-def _bitmap(phrases: DataFrame, length: int) -> np.ndarray:
-    """A bitmap in which every phrase of the column ``phrase`` is marked; its size is bounded whatever their number."""
-    wanted = BITS_EACH * max(phrases.count(), 1)
-    bits = min(max(1 << (wanted - 1).bit_length(), _BITMAP_BITS), MOST_BITS)
-
-    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, dictionary, end = _words(batch.column(0))
-            inner = np.flatnonzero(numbers == end)[:-1] + 1
-            hashes = _phrase_hashes(numbers, dictionary, length)[inner[: batch.num_rows]]
-            yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(bits)).astype(np.int64) + 1)], names=["place"])
+class _Passage:
+    """The words of several texts of one language, and which phrases among them are marked."""
+
+    def __init__(self, texts: pa.Array, lang: str):
+        self.numbers, self.dictionary, self.end = _words(texts)
+        batch = TextBatch(self.dictionary)
+        hashes = span_hash(batch.byte_prefix(), batch.bounds[:-1], batch.bounds[1:])
+        self.hashes = mix(hashes + np.uint64(zlib.crc32(lang.encode())))[self.numbers]
+        self.inner = self.numbers != self.end
+
+    def places(self, length: int) -> np.ndarray:
+        """A hash of the ``length`` words from each word on."""
+        count = max(len(self.numbers) - length + 1, 0)
+        hashes = self.hashes[:count]
+        for n in range(1, length):
+            hashes = mix(hashes + self.hashes[n : n + count], n)
+        return hashes % np.uint64(PLACES)
+
+    def marked(self, length: int, bitmap: np.ndarray) -> np.ndarray:
+        """Whether a marked phrase of ``length`` words begins at each word; none reaches over the end of a piece."""
+        at = self.places(length) % np.uint64(8 * len(bitmap))
+        found = (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        for n in range(length):
+            found &= self.inner[n : n + len(found)]
+        return found
+
+    def stripes(self, length: int, shorter: np.ndarray | None, bitmap: np.ndarray) -> pa.Table:
+        """``prefix``, ``next`` and ``n`` for phrases of ``length`` words; ``next`` is null unless the phrase is marked."""
+        last, named = self.numbers[length - 1 :], self.marked(length, bitmap)
+        known = self.inner if shorter is None else self.marked(length - 1, shorter)[: len(last)]
+        words = {f"word{n}": self.numbers[n : n + len(last)] for n in range(length - 1)}
+        rows = pa.table(words | {"next": pa.array(last, mask=~named)}).filter(pa.array(known))
+        counts = rows.group_by([*words, "next"], use_threads=False).aggregate([([], "count_all")])
+        names = [self.dictionary.take(counts[name].combine_chunks()) for name in (*words, "next")]
+        prefix = pc.binary_join_element_wise(*names[:-1], pa.scalar(b" ", pa.large_binary())) if words else pa.repeat(pa.scalar(b""), len(counts))
+        return pa.table({"prefix": prefix.cast(pa.string()), "next": names[-1].cast(pa.string()), "n": counts["count_all"]})
+
+
+def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, _Passage]]:
+    for batch in slices(batches, "text", 4 << 20):
+        for lang in batch.column("lang").unique():
+            yield lang, _Passage(batch.column("text").filter(pc.equal(batch.column("lang"), lang)), lang.as_py())
+
+
+def _frequent(texts: DataFrame, length: int, shorter: Broadcast | None, least: int) -> Broadcast:
+    """A bitmap in which all phrases of ``length`` words with a count of ``least`` are marked. Its size is bounded."""
 
-    marked = phrases.select("phrase").mapInArrow(places, "place bigint")
-    parts = marked.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, passage in _passages(batches):
+            places = passage.places(length)
+            if shorter is None:
+                places = places[passage.inner]
+            else:
+                known = passage.marked(length - 1, shorter.value)
+                places = places[known[:-1] & known[1:]]
+            found, times = np.unique(places.astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["place", "n"])
+
+    counts = texts.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    places = stored(counts.where(F.col("n") >= least).select("place"), f"frequent-{length}")
+    wanted = BITS_EACH * max(places.count(), 1)
+    bits = min(max(1 << (wanted - 1).bit_length(), _BITMAP_BITS), MOST_BITS)
+    bit = F.col("place") % bits + 1
+    parts = places.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bitmap = np.zeros((bits // _BITMAP_BITS, _BITMAP_BITS // 8), dtype=np.uint8)
     for row in parts.toLocalIterator():
         bitmap[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bitmap.ravel()
+    return texts.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
 
-def stripes(texts: DataFrame, length: int, shorter: DataFrame | None = None, least: int = LEAST_COUNT) -> DataFrame:
-    """``lang``, ``prefix``, ``next`` and ``n`` for phrases of ``length`` words in the columns ``lang`` and ``text``.
+def stripes(texts: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
+    """``lang``, ``prefix``, ``next`` and ``n`` for phrases of up to ``longest`` words in the columns ``lang`` and ``text``.
 
-    ``shorter`` are the stripes of phrases that are one word shorter. Next words
-    with a count below ``least`` are added up in a row in which ``next`` is null.
+    The prefix of single words is empty. Next words with a count below
+    ``least`` are added up in a row in which ``next`` is null.
     """
-    spark = texts.sparkSession
-    frequent = None if shorter is None else spark.sparkContext.broadcast(_bitmap(shorter.where("next is not null").select(_phrase().alias("phrase")), length - 1))
+    texts = texts.select("lang", "text")
+    bitmaps: list[Broadcast | None] = [None]
+    for length in range(1, longest + 1):
+        bitmaps.append(_frequent(texts, length, bitmaps[-1], least))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = None if frequent is None else frequent.value
-        for batch in slices(batches, "text", 4 << 20):
-            for lang in batch.column("lang").unique():
-                counts = _counted(batch.column("text").filter(pc.equal(batch.column("lang"), lang)), length, marked)
+        marks = [bitmap and bitmap.value for bitmap in bitmaps]
+        for lang, passage in _passages(batches):
+            for length in range(1, longest + 1):
+                counts = passage.stripes(length, marks[length - 1], marks[length])
                 yield from counts.add_column(0, "lang", pa.repeat(lang, len(counts))).combine_chunks().to_batches()
 
-    parts = texts.select("lang", "text").mapInArrow(count, _STRIPES)
-    merged = parts.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
+    merged = texts.mapInArrow(count, "lang string, prefix string, next string, n bigint").groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
     named = F.when(F.col("n") >= least, F.col("next"))
-    return stored(merged.groupBy("lang", "prefix", named.alias("next")).agg(F.sum("n").alias("n")), f"stripes-{length}")
+    return stored(merged.groupBy("lang", "prefix", named.alias("next")).agg(F.sum("n").alias("n")), "stripes")
 
 
 def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
@@ -139,14 +159,11 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", l
     Without a frequent phrase there are no rows.
     """
     texts = bound_batches(documents).select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    levels = [stripes(texts, 1, None, least)]
-    for length in range(2, LONGEST + 1):
-        levels.append(stripes(texts, length, levels[-1], least))
-
-    totals = levels[0].groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = reduce(DataFrame.union, [level.where("next is not null").select("lang", _phrase().alias("phrase"), F.col("n").alias("a"), F.lit(length).alias("length"))
-                                      for length, level in enumerate(levels, 1)])
-    phrases = counts.where("length > 1").withColumn("words", F.split("phrase", " "))
+    counters = stripes(texts, least)
+    totals = counters.where("prefix = ''").groupBy("lang").agg(F.sum("n").alias("n"))
+    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    counts = counters.where("next is not null").select("lang", phrase.alias("phrase"), F.col("n").alias("a"))
+    phrases = counts.withColumn("words", F.split("phrase", " ")).withColumn("length", F.size("words")).where("length > 1")
 
     # The greatest count of a phrase that is one word longer, before or behind, covers all longer ones.
     longer = phrases.where("length > 2")
