@@ -78,16 +78,16 @@ class _Passage:
             found &= self.inner[n : n + len(found)]
         return found
 
-    def stripes(self, length: int, shorter: np.ndarray | None, bitmap: np.ndarray) -> pa.Table:
-        """``prefix``, ``next`` and ``n`` for phrases of ``length`` words; ``next`` is null unless the phrase is marked."""
+    def stripes(self, length: int, shorter: np.ndarray | None, bitmap: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Phrases of ``length`` words and their counts; the last word is empty unless the phrase is marked."""
         last, named = self.numbers[length - 1 :], self.marked(length, bitmap)
         known = self.inner if shorter is None else self.marked(length - 1, shorter)[: len(last)]
         words = {f"word{n}": self.numbers[n : n + len(last)] for n in range(length - 1)}
         rows = pa.table(words | {"next": pa.array(last, mask=~named)}).filter(pa.array(known))
         counts = rows.group_by([*words, "next"], use_threads=False).aggregate([([], "count_all")])
         names = [self.dictionary.take(counts[name].combine_chunks()) for name in (*words, "next")]
-        prefix = pc.binary_join_element_wise(*names[:-1], pa.scalar(b" ", pa.large_binary())) if words else pa.repeat(pa.scalar(b""), len(counts))
-        return pa.table({"prefix": prefix.cast(pa.string()), "next": names[-1].cast(pa.string()), "n": counts["count_all"]})
+        names[-1] = names[-1].fill_null(b"")
+        return pc.binary_join_element_wise(*names, pa.scalar(b" ", pa.large_binary())), counts["count_all"].combine_chunks()
 
 
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, _Passage]]:
@@ -137,12 +137,17 @@ def stripes(texts: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST)
         marks = [bitmap and bitmap.value for bitmap in bitmaps]
         for lang, passage in _passages(batches):
             for length in range(1, longest + 1):
-                counts = passage.stripes(length, marks[length - 1], marks[length])
-                yield from counts.add_column(0, "lang", pa.repeat(lang, len(counts))).combine_chunks().to_batches()
-
-    merged = texts.mapInArrow(count, "lang string, prefix string, next string, n bigint").groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
-    named = F.when(F.col("n") >= least, F.col("next"))
-    return stored(merged.groupBy("lang", "prefix", named.alias("next")).agg(F.sum("n").alias("n")), "stripes")
+                phrases, counts = passage.stripes(length, marks[length - 1], marks[length])
+                keys = pc.binary_join_element_wise(lang.cast(pa.large_binary()), phrases, pa.scalar(b"\t", pa.large_binary()))
+                yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), counts], names=["key", "n"])
+
+    # One short key takes less room in the shuffle than three columns; no phrase holds a tab.
+    merged = texts.mapInArrow(count, "key string, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    merged = merged.withColumn("phrase", F.substring_index("key", "\t", -1)).withColumn("last", F.substring_index("phrase", " ", -1))
+    lang = F.left("key", F.length("key") - F.length("phrase") - 1)
+    prefix = F.left("phrase", F.length("phrase") - F.length("last") - 1)
+    named = F.when((F.col("n") >= least) & (F.col("last") != ""), F.col("last"))
+    return stored(merged.groupBy(lang.alias("lang"), prefix.alias("prefix"), named.alias("next")).agg(F.sum("n").alias("n")), "stripes")
 
 
 def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
