@@ -1,12 +1,13 @@
 """The incrementally kept feature table against the batch build."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.plans.pipeline import build_item_features
 from vitrine.sources.raw import read_source
 from vitrine.sources.schemas import SOURCES
-from vitrine.streaming.refresh import FeatureRefresher, ORDER_SOURCES
+from vitrine.streaming.refresh import ORDER_SOURCES, FeatureRefresher, order_bucket
 
 # columns that split an order source into arrivals, so one order's rows
 # arrive in several drops
@@ -78,6 +79,67 @@ def test_late_review_replaces_the_kept_score(spark, sf001, tmp_path):
     assert any(first_scores.get(o) != s for o, s in expected.items() if o in first_scores)
 
 
+LOOKUPS = [name for name in SOURCES if name not in ORDER_SOURCES]
+
+
+def _append(spark, data_dir: str, landing: str, names, share: int | None = None) -> None:
+    """Append all rows of some sources, or one half of them."""
+    for name in names:
+        rows = read_source(spark, data_dir, name)
+        half = F.pmod(F.xxhash64(*rows.columns), F.lit(2))
+        (rows if share is None else rows.where(half == share)).coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+
+def test_lookup_rows_may_arrive_after_their_orders(spark, sf001, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    refresher = FeatureRefresher(spark, landing, state_dir=state, buckets=4)
+    _append(spark, sf001, landing, ORDER_SOURCES)
+    assert refresher.run().where("seller_state is not null or volumen_cm3 is not null").isEmpty()
+    _append(spark, sf001, landing, LOOKUPS, 0)
+    half = refresher.run()
+    assert not half.where("seller_state is null").isEmpty() and not half.where("seller_state is not null").isEmpty()
+    # the other half brings further points of known zip codes, too
+    _append(spark, sf001, landing, ["geolocation"], 1)
+    refresher.run()
+    _append(spark, sf001, landing, [name for name in LOOKUPS if name != "geolocation"], 1)
+    assert _same_rows(build_item_features(spark, sf001), refresher.run())
+
+
+def test_a_late_lookup_row_touches_only_the_orders_that_use_it(spark, sf001, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    refresher = FeatureRefresher(spark, landing, state_dir=state, buckets=64)
+    _append(spark, sf001, landing, ORDER_SOURCES)
+    refresher.run()
+    before = refresher.manifest()["buckets"]
+    item = read_source(spark, sf001, "order_items").orderBy("order_id").first()
+    users = read_source(spark, sf001, "order_items").where(F.col("product_id") == item["product_id"]).select("order_id").distinct()
+    read_source(spark, sf001, "products").where(F.col("product_id") == item["product_id"]).write.parquet(f"{landing}/products.parquet")
+    refresher.run()
+    changed = {bucket for bucket, folder in refresher.manifest()["buckets"].items() if before[bucket] != folder}
+    assert changed == {str(row[0]) for row in users.select(order_bucket(F.col("order_id"), 64)).collect()}
+
+
+@pytest.mark.parametrize("stopped_at", [1, 6, 10])
+def test_a_refresh_stopped_before_a_commit_is_made_good(spark, sf001, tmp_path, monkeypatch, stopped_at):
+    """The first commits land the nine sources, the tenth is that of the table."""
+    refresher = FeatureRefresher(spark, sf001, state_dir=str(tmp_path / "state"), buckets=4)
+    commit = FeatureRefresher._commit
+
+    def stop(self, manifest):
+        if manifest["commit"] == stopped_at:
+            raise RuntimeError("stopped")
+        commit(self, manifest)
+
+    monkeypatch.setattr(FeatureRefresher, "_commit", stop)
+    with pytest.raises(Exception, match="stopped"):
+        refresher.run()
+    monkeypatch.setattr(FeatureRefresher, "_commit", commit)
+    for stream in spark.streams.active:
+        stream.awaitTermination()
+    again = FeatureRefresher(spark, sf001, state_dir=str(tmp_path / "state"), buckets=4)
+    assert _same_rows(build_item_features(spark, sf001), again.run())
+
+
 def test_refresh_on_odd_tables(spark, odd, tmp_path):
     table = FeatureRefresher(spark, odd, state_dir=str(tmp_path / "state"), buckets=4).run()
     assert _same_rows(build_item_features(spark, odd), table)
