@@ -137,7 +137,10 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 40) -> DataFrame:
     mn = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(bounds.get(c, (None, None))[0])) for c in columns])
     mx = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(bounds.get(c, (None, None))[1])) for c in columns])
     width = (mx - mn) / F.lit(float(bins))
-    b = F.when(mx == mn, F.lit(0)).otherwise(F.least(F.lit(bins - 1), F.floor((F.col("x") - mn) / width)))
+    near = F.when(mx == mn, F.lit(0)).otherwise(F.least(F.lit(bins - 1), F.floor((F.col("x") - mn) / width)))
+    # The division can miss by one where a value stands on an edge, so the edges decide.
+    above = (near < bins - 1) & (F.col("x") >= mn + (near + 1) * width) & (mx > mn)
+    b = F.when(above, near + 1).when(F.col("x") < mn + near * width, near - 1).otherwise(near)
     counts = long.where(F.col("x").isNotNull()).groupBy("column_name", b.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).cast("long").alias("count")
     )
@@ -156,23 +159,20 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 40) -> DataFrame:
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per group.
 
-    ``percentile`` keeps one value->count map per group, which stays small for
-    bounded domains such as whole days; the per-group fences are joined back to
-    the rows by the group key.
+    Rows are counted per distinct value first, so a group that holds most rows
+    brings no more than its values.
     """
     rows = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    q = rows.groupBy("g").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q"), F.count(F.lit(1)).alias("n"))
-    q = q.select("g", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "n")
-    fenced = rows.join(q, "g").withColumn("iqr", F.col("q3") - F.col("q1"))
+    found = exact_quantiles(rows, [0.25, 0.5, 0.75], "g", "x").groupBy("g").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("value"))
+    counts = rows.groupBy("g", "x").agg(F.count(F.lit(1)).alias("n"))
+    fenced = counts.join(found.toDF("g", "q1", "median", "q3"), "g").withColumn("iqr", F.col("q3") - F.col("q1"))
     inside = F.col("x").between(F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr"))
-    return fenced.groupBy("g", "q1", "median", "q3", "n").agg(
+    return fenced.groupBy("g", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("x"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("x"))).alias("whisker_high"),
-        F.count_if(~inside).cast("long").alias("n_outliers"),
-    ).select(
-        F.col("g").alias(group), "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers",
-        F.col("n").cast("long").alias("n"),
-    )
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).cast("long").alias("n_outliers"),
+        F.sum("n").cast("long").alias("n"),
+    ).withColumnRenamed("g", group)
 
 
 def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:

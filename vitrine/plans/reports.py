@@ -403,14 +403,25 @@ FROM features WHERE envio_demorado IS NOT NULL AND review_score IS NOT NULL GROU
 """
 
 
-def delivery_days_box_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rows_of_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item rows of the ten categories that have most."""
     df = item_features(spark, data_dir)
     per_cat = df.groupBy("product_category_name_english").agg(F.count(F.lit(1)).alias("n_rows"))
     top = ranked(per_cat, [F.col("n_rows").desc(), F.col("product_category_name_english")], 10).select(
         "product_category_name_english")
     # at most ten keys: a broadcast semi join restricts the rows without a shuffle
-    rows = df.join(F.broadcast(top), "product_category_name_english", "left_semi")
-    return profile.box_stats(rows, "product_category_name_english", "tiempo_entrega_dias")
+    return df.join(F.broadcast(top), "product_category_name_english", "left_semi")
+
+
+def delivery_days_box_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.box_stats(_rows_of_top_categories(spark, data_dir), "product_category_name_english", "tiempo_entrega_dias")
+
+
+def price_box_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price ranges of the ten largest categories, from the cheapest to the dearest."""
+    boxes = profile.box_stats(_rows_of_top_categories(spark, data_dir), "product_category_name_english", "price")
+    placed = ranked(boxes, [F.col("median"), F.col("product_category_name_english")], name="position")
+    return placed.select(F.col("position").cast("int"), *boxes.columns)
 
 
 DELIVERY_DAYS_BOX_TOP_CATEGORIES_SQL = ITEM_FEATURES_SQL + """, top AS (
@@ -431,6 +442,10 @@ FROM vals JOIN q USING (g) GROUP BY q.g, q1, median, q3, n
 """
 
 
+PRICE_BOX_TOP_CATEGORIES_SQL = DELIVERY_DAYS_BOX_TOP_CATEGORIES_SQL.replace("tiempo_entrega_dias", "price").replace(
+    "SELECT q.g AS", "SELECT CAST(row_number() OVER (ORDER BY median, q.g) AS INTEGER) AS position, q.g AS")
+
+
 def price_by_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     df = item_features(spark, data_dir).where(F.col("payment_installments_max").isNotNull())
     return df.groupBy("payment_installments_max").agg(
@@ -509,6 +524,29 @@ FROM features GROUP BY seller_state, customer_state
 """
 
 
+def local_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each state buys from its own sellers in each category, and how much faster that arrives."""
+    df = item_features(spark, data_dir).withColumn("local", F.coalesce(F.col("seller_state") == F.col("customer_state"), F.lit(False)))
+    days = F.col("tiempo_entrega_dias")
+    return df.groupBy("customer_state", "product_category_name_english").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct(F.when(F.col("local"), F.col("seller_id"))).alias("local_sellers"),
+        (F.count_if("local") * 100.0 / F.count(F.lit(1))).alias("pct_local"),
+        F.avg(F.when(F.col("local"), days)).alias("days_local"),
+        F.avg(F.when(~F.col("local"), days)).alias("days_remote"),
+    )
+
+
+LOCAL_SUPPLY_GAP_SQL = ITEM_FEATURES_SQL + """, marked AS (
+    SELECT *, coalesce(seller_state = customer_state, false) AS local FROM features
+)
+SELECT customer_state, product_category_name_english, count(*) AS items, count(DISTINCT seller_id) FILTER (WHERE local) AS local_sellers,
+       100e0 * count(*) FILTER (WHERE local) / count(*) AS pct_local, avg(tiempo_entrega_dias) FILTER (WHERE local) AS days_local,
+       avg(tiempo_entrega_dias) FILTER (WHERE NOT local) AS days_remote
+FROM marked GROUP BY ALL
+"""
+
+
 def ticket_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     per_state = item_features(spark, data_dir).where(F.col("customer_state").isNotNull()).groupBy(
         "customer_state").agg(

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import star_polarity, trim_space
 from vitrine.operators import sentiment as sent
 from vitrine.operators import text_model as tm
+from vitrine.operators import tone as learned
+from vitrine.operators.features import NO_CATEGORY
 from vitrine.operators.review_model import macro_metrics, summarise_macro
 from vitrine.operators.text import review_texts
 from vitrine.plans.pipeline import FeaturePipeline, item_features
@@ -88,6 +91,74 @@ def _share_of(*group: str) -> F.Column:
     return F.try_divide(F.col("count") * 100.0, F.nullif(total, F.lit(0)))
 
 
+def tone_models(spark: SparkSession, data_dir: str) -> dict[int, PipelineModel]:
+    """The tone models of one feature version, fitted once and stored. They also serve texts that arrive later."""
+    pipe, features, version = _features_and_store(spark, data_dir)
+
+    def fit(folder: str) -> None:
+        texts = review_texts(features).where(F.length(trim_space("review_comment_message")) > 0)
+        models = learned.fitted(texts)
+        for fold, model in models.items():
+            model.write().save(f"{folder}/fold{fold}")
+        spark.createDataFrame([(fold,) for fold in models], "fold int").write.parquet(f"{folder}/folds")
+
+    folder, _ = materialise_folder(pipe.store, "tone", stage_key("tone-v1", version), fit, marker="folds/_SUCCESS")
+    return {row["fold"]: PipelineModel.load(f"{folder}/fold{row['fold']}") for row in spark.read.schema("fold int").parquet(f"{folder}/folds").collect()}
+
+
+def learned_review_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tone of every review text, learned from the stars that other orders gave."""
+    texts = review_texts(item_features(spark, data_dir)).where(F.length(trim_space("review_comment_message")) > 0)
+    return learned.scored(texts.select("order_id", "review_comment_message", "review_score"), tone_models(spark, data_dir))
+
+
+def _letter_triples(text: Column) -> Column:
+    """All runs of three characters, in lower case."""
+    letters = F.split(F.lower(text), "")
+    return F.array_distinct(F.array_compact(F.transform(letters, lambda letter, n: F.concat(letter, F.get(letters, n + 1), F.get(letters, n + 2)))))
+
+
+def _texts_with(spark: SparkSession, data_dir: str, phrase: str) -> DataFrame:
+    """``order_id`` and ``review_comment_message`` of the scored texts that hold all letter triples of ``phrase``.
+
+    The index is sorted by triple, so a search reads only the parts of its files that hold one of them.
+    """
+    pipe, _, version = _features_and_store(spark, data_dir)
+
+    def build() -> DataFrame:
+        texts = scored_reviews(spark, data_dir)
+        rows = texts.select("order_id", "review_comment_message", F.explode(_letter_triples(F.col("review_comment_message"))).alias("triple"))
+        keyed = rows.select("triple", "order_id", F.xxhash64("review_comment_message").alias("text_hash"))
+        return keyed.repartitionByRange("triple", "order_id").sortWithinPartitions("triple")
+
+    index, _, _ = pipe.store.materialise("review_triples", stage_key("review-triples-v1", version), build)
+    wanted = spark.range(1).select(_letter_triples(F.lit(phrase))).first()[0]
+    found = index.where(F.col("triple").isin(wanted)).groupBy("order_id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    return found.where(F.col("n") >= len(wanted)).select("order_id", "text_hash")
+
+
+def review_explorer(spark: SparkSession, data_dir: str, tone: str = "all", phrase: str | None = None, limit: int = 80) -> DataFrame:
+    """The surest scored reviews of a tone, or of those that contradict their stars, that hold a phrase.
+
+    ``tone`` is ``all``, one of the five tones or ``discrepancies``. The number
+    of matches and their mean confidence cover all of them, not only those shown.
+    """
+    if tone not in ("all", "discrepancies", *sent.CLASSES):
+        raise ValueError(f"unknown tone: {tone}")
+    texts = _discrepancies(spark, data_dir) if tone == "discrepancies" else scored_reviews(spark, data_dir)
+    if tone in sent.CLASSES:
+        texts = texts.where(F.col("sentimiento") == tone)
+    if phrase and phrase.strip():
+        if len(phrase) > 2:
+            candidates = _texts_with(spark, data_dir, phrase)
+            texts = texts.withColumn("text_hash", F.xxhash64("review_comment_message")).join(candidates, ["order_id", "text_hash"], "left_semi")
+        texts = texts.where(F.contains(F.lower("review_comment_message"), F.lower(F.lit(phrase))))
+    found = texts.agg(F.count(F.lit(1)).alias("n"), F.avg("confianza").alias("mean")).first()
+    return texts.orderBy(F.desc("confianza"), "order_id", "review_comment_message").limit(limit).select(
+        "order_id", "review_score", "sentimiento", "confianza", "review_comment_message",
+        F.lit(found["n"]).cast("long").alias("n_matches"), F.lit(found["mean"]).cast("double").alias("mean_confianza"))
+
+
 def text_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     s = scored_reviews(spark, data_dir)
     agree = (F.col("polaridad_texto") == F.col("polaridad_estrellas")).cast("double")
@@ -250,9 +321,13 @@ def text_model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_tone_share_by_category(spark: SparkSession, data_dir: str,
                                     min_reviews: int = NEGATIVE_TONE_MIN_REVIEWS) -> DataFrame:
-    """Share of negative-toned reviews per category (support >= min_reviews), top 8."""
-    features = item_features(spark, data_dir)
-    category = features.groupBy("order_id").agg(F.min("product_category_name_english").alias("category"))
+    """Share of negative-toned reviews per category (support >= min_reviews), top 8.
+
+    An order counts for the category of its first line.
+    """
+    lines = FeaturePipeline(spark, data_dir).run()["unified"]
+    name = trim_space(F.coalesce("product_category_name_english", F.lit(NO_CATEGORY)))
+    category = lines.groupBy("order_id").agg(F.min_by(name, F.struct("order_item_id", name)).alias("category"))
     scored = scored_reviews(spark, data_dir).join(category, "order_id", "left")
     per_cat = scored.groupBy("category").agg(
         F.count(F.lit(1)).cast("long").alias("n_reviews"),
