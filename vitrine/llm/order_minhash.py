@@ -8,8 +8,10 @@ form a bucket.
 
 Two texts that share 80 % of their shingles in order agree in a band with
 probability 0.64. They are aligned if they agree in two of the twelve bands,
-which all but one in ten thousand such pairs do, and if their counts of
-shingles, in all and by class, allow that much in common. The alignment
+which all but one in ten thousand such pairs do, and if their numbers of
+shingles and their parities allow that much in common. Parities are bits that
+each shingle of a text flips, so every difference between two texts shows in one
+bit at most. They spare nearly all alignments that would fail. The alignment
 decides: shingles in common, in the same order, over all shingles of either
 text must reach 0.8. Links join texts into groups.
 
@@ -41,8 +43,8 @@ SIMILARITY = 0.8
 BANDS = 12
 #: Bands in which two texts must agree before they are aligned.
 AGREEING_BANDS = 2
-#: Classes, by hash, in which the shingles of a text are counted.
-CLASSES = 64
+#: Words of 64 bits with the parities of a text.
+PARITY_WORDS = 32
 #: Each round takes up to so many times the heads of the one before from a bucket.
 MORE_HEADS = 64
 
@@ -97,11 +99,17 @@ def sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def class_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row for each text: how many of its shingles are in each of ``CLASSES`` classes."""
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of ``PARITY_WORDS`` words for each text: bits that are set where an odd number of its shingles fall."""
+    bits = 64 * PARITY_WORDS
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    at = text_of * CLASSES + (hashes % np.uint64(CLASSES)).astype(np.int64)
-    return np.bincount(at, minlength=(len(bounds) - 1) * CLASSES).reshape(-1, CLASSES)
+    place, times = np.unique(text_of * bits + (hashes % np.uint64(bits)).astype(np.int64), return_counts=True)
+    odd = place[times % 2 == 1]
+    out = np.zeros((len(bounds) - 1) * PARITY_WORDS, dtype=np.uint64)
+    if len(odd):
+        word, first = np.unique(odd // 64, return_index=True)
+        out[word] = np.bitwise_or.reduceat(np.uint64(1) << (odd % 64).astype(np.uint64), first)
+    return out.reshape(-1, PARITY_WORDS)
 
 
 def _in_order(positions: list[int]) -> int:
@@ -141,13 +149,13 @@ def aligned_similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
 def _may_be_alike(band: Column) -> Column:
     """Whether a head and a text of its bucket have to be aligned; true in the first band in which they agree only.
 
-    Texts that differ in d shingles have counts by class that differ by d at
-    most, so no pair of the wanted similarity fails for its counts.
+    Texts that differ in d shingles have parities that differ in d bits at
+    most, so no pair of the wanted similarity fails for its parities.
     """
     agree = [F.col("head_bands")[n] == F.col("bands")[n] for n in range(BANDS)]
     earlier = reduce(Column.__or__, [(band > n) & same for n, same in enumerate(agree)])
     agreeing = reduce(Column.__add__, [same.cast("int") for same in agree])
-    apart = F.aggregate(F.zip_with("head_classes", "classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, one: total + one)
+    apart = F.aggregate(F.zip_with("head_parities", "parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, one: total + one)
     close = F.least("shingles", "head_shingles") >= SIMILARITY * F.greatest("shingles", "head_shingles")
     allowed = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("shingles") + F.col("head_shingles")) + 1e-6
     return ~earlier & (agreeing >= AGREEING_BANDS) & close & (apart <= allowed)
@@ -156,7 +164,7 @@ def _may_be_alike(band: Column) -> Column:
 def _candidates(members: DataFrame, sketched: DataFrame) -> DataFrame:
     """``head`` and ``id`` of all texts to align: heads with the texts of their buckets that are in other groups."""
     full = members.join(sketched, "id")
-    heads = full.where("is_head").select("bucket", *[F.col(c).alias(f"head_{c}") for c in ("id", "group", "shingles", "bands", "classes")])
+    heads = full.where("is_head").select("bucket", *[F.col(c).alias(f"head_{c}") for c in ("id", "group", "shingles", "bands", "parities")])
     # Two heads of a bucket meet once.
     others = (F.col("group") != F.col("head_group")) & (~F.col("is_head") | (F.col("head_id") < F.col("id")))
     return heads.join(full, "bucket").where(others & _may_be_alike(F.col("band"))).select(F.col("head_id").alias("head"), "id")
@@ -216,19 +224,19 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             hashes, bounds, whole = labelled_shingles(batch.column(1))
             full = np.flatnonzero(np.diff(bounds))
             bands = pa.FixedSizeListArray.from_arrays(pa.array(sketches(hashes, bounds).view(np.int64).ravel()), BANDS)
-            classes = pa.FixedSizeListArray.from_arrays(pa.array(class_counts(hashes, bounds)[full].astype(np.int32).ravel()), CLASSES)
+            odd = pa.FixedSizeListArray.from_arrays(pa.array(parities(hashes, bounds)[full].view(np.int64).ravel()), PARITY_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(full)), pa.array(whole[full].view(np.int64)), pa.array(np.diff(bounds)[full]), bands.cast(pa.list_(pa.int64())), classes.cast(pa.list_(pa.int32()))],
-                names=["id", "words", "shingles", "bands", "classes"],
+                [batch.column(0).take(pa.array(full)), pa.array(whole[full].view(np.int64)), pa.array(np.diff(bounds)[full]), bands.cast(pa.list_(pa.int64())), odd.cast(pa.list_(pa.int64()))],
+                names=["id", "words", "shingles", "bands", "parities"],
             )
 
     texts = bound_batches(documents).select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-    rows = stored(texts.mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, words bigint, shingles bigint, bands array<bigint>, classes array<int>"), "sketches")
+    rows = stored(texts.mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, words bigint, shingles bigint, bands array<bigint>, parities array<bigint>"), "sketches")
 
     # Documents with the same words share all bands, so one of them stands for all.
     firsts = rows.groupBy("words").agg(F.min("id").alias("copy_of"))
     copies = rows.select("id", "words").join(firsts, "words").groupBy("id").agg(F.min("copy_of").alias("copy_of"))
-    distinct = rows.join(firsts, (rows.id == firsts.copy_of) & (rows.words == firsts.words)).select("id", "shingles", "bands", "classes")
+    distinct = rows.join(firsts, (rows.id == firsts.copy_of) & (rows.words == firsts.words)).select("id", "shingles", "bands", "parities")
     groups = _groups(stored(distinct, "distinct"), texts)
     if groups is None:
         groups = firsts.select(F.col("copy_of").alias("id"), F.col("copy_of").alias("component")).limit(0)
