@@ -19,8 +19,8 @@ Copies of one text need not resemble each other, so one comparison per text
 and bucket is not enough. Each round picks heads in every bucket, texts with
 the commonest bands first, and compares them with the texts of the bucket that
 are not yet in their group. A head is then done with. Rounds take more and
-more heads and end when the texts left in each bucket are all of one group, so
-every pair that agrees in two bands was compared or joined by others.
+more heads, until the last takes every text that is left. So every pair that
+agrees in two bands was compared or joined by others.
 """
 
 from __future__ import annotations
@@ -189,16 +189,20 @@ def _groups(distinct: DataFrame, texts: DataFrame) -> DataFrame | None:
 
     members = shared.select("id", "band", "bucket").join(sketched.select("id", "weight"), "id").withColumn("group", F.col("id"))
     links, groups, most = None, None, 1
+    largest = sizes.agg(F.max("size")).first()[0] or 0
     while True:
         members = stored(members, "members")
         several = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
         members = members.join(several, "bucket", "left_semi")
-        best = members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(most)).alias("part")).agg(F.max(F.struct("weight", "id")).alias("best"))
-        heads = stored(best.select("bucket", F.col("best.id").alias("id"), F.lit(True).alias("chosen")), "heads")
-        if heads.isEmpty():
+        last = most > 1 and most * MORE_HEADS >= largest
+        if last:
+            marked = stored(members.withColumn("is_head", F.lit(True)), "marked")
+        else:
+            best = members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(most)).alias("part")).agg(F.max(F.struct("weight", "id")).alias("best"))
+            heads = best.select("bucket", F.col("best.id").alias("id"), F.lit(True).alias("chosen"))
+            marked = stored(members.join(heads, ["bucket", "id"], "left").withColumn("is_head", F.coalesce("chosen", F.lit(False))).drop("chosen"), "marked")
+        if marked.isEmpty():
             return groups
-        marked = members.join(heads, ["bucket", "id"], "left").withColumn("is_head", F.coalesce("chosen", F.lit(False))).drop("chosen")
-        marked = stored(marked, "marked")
         candidates = stored(_candidates(marked, sketched), "candidates")
         left, right = needed.toDF("head", "head_text"), needed
         aligned = candidates.join(left, "head").join(right, "id").select(F.col("head").alias("a"), F.col("id").alias("b"), "head_text", "text")
@@ -207,6 +211,9 @@ def _groups(distinct: DataFrame, texts: DataFrame) -> DataFrame | None:
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
+        if last:
+            return groups
+        if groups is not None:
             members = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
         most *= MORE_HEADS
 
