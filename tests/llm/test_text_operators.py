@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -200,6 +201,33 @@ def test_main_text_keeps_what_stands_around_a_dense_part():
     assert text_density.main_text(loose).split("\n") == [prose(7, 300), *long]
 
 
+@pytest.mark.parametrize("outer", ['div class="post social-science"', 'div class="post share"', 'div id="header-compression"', 'section id="search"'])
+def test_names_of_subjects_do_not_drop_an_article(outer):
+    long = [prose(i, 60) for i in range(4)]
+    page = f"""<title>Site</title><{outer}><h1>Title</h1><p>{long[0]}</p><h2 id="related-work">Related</h2><p>{long[1]}</p></{outer.split()[0]}>
+      <div class="comment-list"><p>{long[2]}</p></div><div id="comments"><article><p>{long[3]}</p></article></div>"""
+    assert text_density.main_text(page).split("\n") == ["Title", long[0], "Related", long[1]]
+
+
+def test_lists_of_links_in_an_article_stay():
+    long = [prose(i, 60) for i in range(3)]
+    links = "".join(f"<li><a href=/{i}>source {i}</a></li>" for i in range(4))
+    page = f"<ul>{links}</ul><article><h1>Title</h1><p>{long[0]}</p><ul>{links}</ul><p><a href=/x>All of this line is a link</a></p><p>{long[1]}</p></article><ul>{links}</ul>"
+    assert text_density.main_text(page).split("\n") == ["Title", long[0], *(f"source {i}" for i in range(4)), "All of this line is a link", long[1]]
+
+
+@pytest.mark.parametrize("tangle", ["</b>", "</p>", "<hr>", "<li>", "</i><b>"])
+def test_long_tangled_pages_take_time_in_proportion(tangle):
+    def seconds(n):
+        page = "<p><div>" + "<span>" * n + tangle * n + "text that is read"
+        start = time.process_time()
+        assert text_density.main_text(page) == "text that is read"
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 5
+
+
 def test_empty_tables_give_no_rows(spark):
     none = empty(spark)
     assert order_minhash.near_duplicates(none).count() == 0
@@ -208,6 +236,7 @@ def test_empty_tables_give_no_rows(spark):
     assert repeated_bytes.without_repeated_bytes(none).count() == 0
     assert spaced_seeds.leaks(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert pii_crf.inspected(none).count() == repetition.measured_documents(none).count() == 0
+    assert text_density.extracted(none, "text").isEmpty()
     assert host_reputation.judged_pages(none.selectExpr("doc_id page_id", "text url", "text html")).count() == 0
 
 

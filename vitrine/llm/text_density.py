@@ -5,14 +5,16 @@ links, is dense. The node whose children are densest together holds the
 article or its largest section. The sparsest node on the way from there up to
 the body sets how dense article text is. The article reaches up to the last
 node on that way with other parts as dense as that, and at least to an article
-element. Parts in it that are less dense, and mostly links, are dropped. Menus, forms,
-adverts and the like are known by their tags, roles and class names.
+element. Outside such an element, lists and boxes in it that are less dense, and
+mostly links, are dropped. Menus, forms, adverts and the like are known by their
+tags, roles and class names, unless the page's title or first article is in them.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,27 +24,34 @@ from pyspark.sql import functions as F
 from vitrine.llm.shared import bound_batches
 
 #: Elements that never hold article text.
-DROPPED = frozenset("head script style noscript template nav header footer aside form button select option textarea input iframe svg canvas object dialog menu".split())
-#: Words in a class, id or role that mark such a part.
+DROPPED = frozenset("head title script style noscript template nav header footer aside form button select option textarea input iframe svg canvas object dialog menu".split())
+#: Classes, ids and roles that mark such a part.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner promo sponsor sponsored cookie cookies consent notice popup modal sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs header footer comment comments disqus replies share sharing social related newsletter subscribe complementary contentinfo search".split()
 )
+#: Words that mark it in a longer name too, as in comment-list; the others may well tell what an article is about.
+TELLING = frozenset("comment comments disqus sidebar cookie cookies advert advertisement newsletter breadcrumb breadcrumbs navbar".split())
+HEADINGS = frozenset(f"h{n}" for n in range(1, 7))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
-_AROUND_P, _AROUND_LI, _NOTHING = BLOCKS - {"p"}, frozenset(("ul", "ol")), frozenset()
+#: Mostly links, these are menus; a paragraph may well be.
+BOXES = frozenset("dd details div dl fieldset ol section table ul".split())
 _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "named", "dropped", "in_p", "in_li", "chars", "link_chars", "tags", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, named: bool = False):
+        self.tag, self.parent, self.named, self.dropped = tag, parent, named, False
+        #: Whether a paragraph or list item is open here that the next block or item would end.
+        self.in_p = tag == "p" or parent is not None and parent.in_p and tag not in BLOCKS
+        self.in_li = tag == "li" or parent is not None and parent.in_li and tag not in ("ul", "ol")
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
@@ -50,13 +59,15 @@ class Node:
             parent.children.append(self)
 
 
-def _is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def _is_named(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     """Whether an element is hidden or named as something other than the article."""
     for key, value in attrs:
         if key == "hidden" or key == "aria-hidden" and value == "true":
             return True
-        if key in ("class", "id", "role") and value and tag not in ("article", "main") and not DROPPED_NAMES.isdisjoint(_NAME.findall(value.lower())):
-            return True
+        if key in ("class", "id", "role") and value and tag not in ("article", "main"):
+            names = value.lower().split()
+            if not DROPPED_NAMES.isdisjoint(names) or tag not in HEADINGS and any(not TELLING.isdisjoint(_NAME.findall(name)) for name in names):
+                return True
     return False
 
 
@@ -65,36 +76,52 @@ class Tree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Node("html", None, False)
+        self.root = self.open = Node("html", None)
         self.nodes = [self.root]
+        self.opened: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
-        if tag in BLOCKS:
-            self._close("p", _AROUND_P)  # a paragraph ends where the next block begins
-            if tag == "li":
-                self._close("li", _AROUND_LI)
+        if tag in BLOCKS and self.open.in_p:
+            self._close("p")
+        if tag == "li" and self.open.in_li:
+            self._close("li")
         if tag == "br":
             self.open.children.append(" ")
-        node = Node(tag, self.open, self.open.dropped or tag in DROPPED or bool(attrs) and _is_marked(tag, attrs))
+        node = Node(tag, self.open, bool(attrs) and _is_named(tag, attrs))
         self.nodes.append(node)
         if tag not in VOID:
             self.open = node
+            self.opened[tag] += 1
 
-    def _close(self, tag: str, border: frozenset[str]) -> None:
-        node = self.open
-        while node.parent is not None and node.tag != tag and node.tag not in border:
-            node = node.parent
-        if node.tag == tag and node.parent is not None:
-            self.open = node.parent
+    def _close(self, tag: str) -> None:
+        """End the innermost open ``tag`` and all that is open in it."""
+        closed = None
+        while closed != tag:
+            closed = self.open.tag
+            self.opened[closed] -= 1
+            self.open = self.open.parent
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(tag, _NOTHING)
+        if self.opened[tag]:
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open.dropped:
-            self.open.children.append(data)
+        self.open.children.append(data)
+
+
+def _drop(tree: Tree) -> None:
+    """Mark what does not belong to the article, by its tag or name."""
+    first = next((node for node in tree.nodes if node.tag == "article"), None)
+    holders = set()
+    for node in tree.nodes:
+        if node is first or node.tag in ("main", "h1"):
+            while node is not None and node not in holders:
+                holders.add(node)
+                node = node.parent
+    for node in tree.nodes[1:]:
+        node.dropped = node.parent.dropped or node.tag in DROPPED or node.named and node not in holders
 
 
 def _density(chars: int, link_chars: int, tags: int, link_tags: int, page: Node) -> float:
@@ -144,6 +171,9 @@ def _article(best: Node, least: float, page: Node) -> Node:
 def _blocks(top: Node, least: float) -> list[str]:
     """Text of the blocks below ``top`` in page order, white space collapsed; the walk keeps its own stack."""
     blocks, current, stack = [], [], [iter(top.children)]
+    around, menus = top, True
+    while around is not None and menus:
+        around, menus = around.parent, around.tag != "article"
     closing = [True]
 
     def end() -> None:
@@ -160,7 +190,7 @@ def _blocks(top: Node, least: float) -> list[str]:
                 end()
         elif isinstance(child, str):
             current.append(child)
-        elif not child.dropped and not (child.tag in BLOCKS and child.density < least and 2 * child.link_chars > child.chars):
+        elif not child.dropped and not (menus and child.tag in BOXES and child.density < least and 2 * child.link_chars > child.chars):
             if child.tag in BLOCKS:
                 end()
             stack.append(iter(child.children))
@@ -173,6 +203,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    _drop(tree)
     _measure(tree)
     if not tree.root.chars:
         return ""
