@@ -194,7 +194,7 @@ def _groups(distinct: DataFrame, texts: DataFrame) -> DataFrame | None:
         members = stored(members, "members")
         several = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
         members = members.join(several, "bucket", "left_semi")
-        last = most > 1 and most * MORE_HEADS >= largest
+        last = most > 1 and most >= largest
         if last:
             marked = stored(members.withColumn("is_head", F.lit(True)), "marked")
         else:
