@@ -2,9 +2,9 @@
 
 From every text a few phrases of eight words are sampled so that each passage
 of 50 words holds at least one, the same one wherever the passage stands.
-Phrases of several texts are confirmed by counting. Each group of documents
-then gets its own Aho-Corasick automaton, built from the confirmed phrases of
-these documents alone, which finds every place where one occurs. Only the
+Phrases of several texts are confirmed by counting their hashes. Each group of
+documents then gets its own Aho-Corasick automaton, built from the confirmed
+phrases of these documents alone, which finds every place where one occurs. Only the
 passages around those places are compared across the corpus. An automaton is
 as large as a few megabytes of text call for, however large the corpus is.
 """
@@ -34,25 +34,26 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return prefix_hash(span_hash(batch.byte_prefix(), begin, end)), first
 
 
+def _sampled_phrases(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the text and a hash of each sampled phrase."""
+    starts = np.arange(max(len(hashes) - PHRASE_WORDS, 0))
+    phrases = span_hash(hashes, starts, starts + PHRASE_WORDS)
+    # Phrases that run into the next text are sampled too; they are no phrase of any text and are left out here.
+    at = sampled(phrases, PASSAGE_WORDS - PHRASE_WORDS + 1)
+    text_of = np.searchsorted(first, at, side="right") - 1
+    inside = at + PHRASE_WORDS <= first[1:][text_of]
+    return at[inside], text_of[inside], phrases[at[inside]].view(np.int64)
+
+
 def _phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, words, phrases) of texts of at least one passage: a hash of all words, and the sampled phrases."""
+    """(id, words, phrases) of texts of at least one passage: hashes of all words and of the sampled phrases."""
     for batch in slices(batches, "text"):
         hashes, first = _word_hashes(batch.column(1))
-        n_words = np.diff(first)
         whole = span_hash(hashes, first[:-1], first[1:]).view(np.int64)
-        starts = np.arange(max(len(hashes) - PHRASE_WORDS, 0))
-        # Phrases that run into the next text are sampled too; they are no phrase of any text and are left out here.
-        at = sampled(span_hash(hashes, starts, starts + PHRASE_WORDS), PASSAGE_WORDS - PHRASE_WORDS + 1)
-        text_of = np.searchsorted(first, at, side="right") - 1
-        inside = at + PHRASE_WORDS <= first[1:][text_of]
-        at, text_of = at[inside], text_of[inside]
-        long, found = np.flatnonzero(n_words >= PASSAGE_WORDS), []
-        texts = batch.column(1)
-        for i in long.tolist():
-            words = _WORD.findall(texts[i].as_py())
-            low, high = np.searchsorted(text_of, [i, i + 1])
-            found.append([" ".join(words[k : k + PHRASE_WORDS]) for k in (at[low:high] - first[i]).tolist()])
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(long)), pa.array(whole[long]), pa.array(found, pa.list_(pa.string()))], names=["id", "words", "phrases"])
+        _, text_of, phrases = _sampled_phrases(hashes, first)
+        lists = pa.ListArray.from_arrays(np.searchsorted(text_of, np.arange(batch.num_rows + 1)).astype(np.int32), phrases)
+        long = pa.array(np.flatnonzero(np.diff(first) >= PASSAGE_WORDS))
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(long), pa.array(whole).take(long), lists.take(long)], names=["id", "words", "phrases"])
 
 
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,13 +61,16 @@ def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import ahocorasick
 
     for batch in slices(batches, "text"):
+        hashes, first = _word_hashes(batch.column(1))
+        at, text_of, phrases = _sampled_phrases(hashes, first)
+        confirmed = np.isin(phrases, batch.column(2).flatten().to_numpy())
+        texts = [_WORD.findall(text) for text in batch.column(1).to_pylist()]
         automaton = ahocorasick.Automaton()
-        for phrase in set(batch.column(2).flatten().to_pylist()):
+        for place, i in zip((at - first[text_of])[confirmed].tolist(), text_of[confirmed].tolist()):
+            phrase = " ".join(texts[i][place : place + PHRASE_WORDS])
             automaton.add_word(f" {phrase} ", len(phrase))
         automaton.make_automaton()
-        hashes, first = _word_hashes(batch.column(1))
-        for i, text in enumerate(batch.column(1).to_pylist()):
-            words = _WORD.findall(text)
+        for i, words in enumerate(texts):
             places = np.cumsum([0] + [len(w) + 1 for w in words])  # of the white space before each word
             ends = list(automaton.iter(f" {' '.join(words)} "))
             at = np.searchsorted(places, [end - length - 1 for end, length in ends])
@@ -105,7 +109,7 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
     """
     texts = bound_batches(documents).select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    known = stored(texts.where("id is not null").mapInArrow(_phrases, f"id {kind}, words bigint, phrases array<string>"), "phrases")
+    known = stored(texts.where("id is not null").mapInArrow(_phrases, f"id {kind}, words bigint, phrases array<bigint>"), "phrases")
 
     # Of texts with the same words the first stands for all; the others go whole.
     firsts = known.groupBy("words").agg(F.min("id").alias("first"))
