@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import collapse_spaces, star_polarity, trim_space
 from vitrine.functions.text import clean_text, with_accents_stripped, with_bigrams, word_tokens
+from vitrine.session import scratch_dir
 
 # Portuguese stop words used when no other list is given (lower-case ASCII,
 # accents removed), in their original order.
@@ -122,8 +123,10 @@ def tfidf_weights(docs: DataFrame, min_df: int = 3, vocabulary_docs: DataFrame |
     least ``min_df`` of them; each document's weights get unit length.
     """
     key = ["order_id", "text_hash"]
+    scratch_dir(docs.sparkSession)  # the checkpoint needs a folder
+    # Both the vocabulary and the weights read the counts; texts are split into terms once.
     counts = docs.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").agg(
-        F.count(F.lit(1)).alias("tf_count"))
+        F.count(F.lit(1)).alias("tf_count")).checkpoint()
     vocab_src = counts if vocabulary_docs is None else vocabulary_docs.select(
         *key, F.explode("terms").alias("term")).distinct()
     n_docs = (docs if vocabulary_docs is None else vocabulary_docs).count()
