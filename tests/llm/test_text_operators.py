@@ -116,6 +116,15 @@ def test_substituted_benchmark_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (4, 1), (5, 1), (5, 2)}
 
 
+def test_short_benchmark_items_are_found(spark):
+    """Items of five and six words anywhere, shorter ones as whole documents, and scripts without spaces by character."""
+    items = [(1, "Who wrote the first letter"), (2, "name all moons of planet mars"), (3, "the moon"), (4, "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"), (5, "")]
+    texts = ["He asked who wrote the first letter, and why", "who wrote the last letter", "x name all moons of planet: mars", "The moon!", "the moon is far", "题为春眠不觉晓处处闻啼鸟夜来风雨声花落知多少的诗", "春天来了", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = spaced_seeds.leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (2, 2), (3, 3), (5, 4)]
+
+
 def test_fixed_patterns_and_what_the_field_adds():
     text = "ring (415) 555-0134 or +1 (212) 555-0147, write a.b@x.example.org from 10.0.0.7, card 4111 1111 1111 1111, in 1998"
     fixed = [(pii_crf.KINDS[k], text[a:b]) for a, k, b in pii_crf.fixed_spans(text)]
