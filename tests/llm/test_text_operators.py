@@ -134,6 +134,25 @@ def test_fixed_patterns_and_what_the_field_adds():
     assert not any("1998" in text[a:b] for a, _, b in added)
 
 
+def test_gradient_of_the_field_equals_finite_differences():
+    rng = np.random.default_rng(4)
+    labels = len(pii_crf.KINDS) * 2 + 1
+    weights, moves, run, truth = rng.normal(size=(6, labels)), rng.normal(size=(labels, labels)), [[0, 3], [1], [2, 4, 5]], [1, 2, 0]
+    _, errors, by_moves = pii_crf.likelihood(run, truth, weights, moves)
+
+    def slope(table, place):
+        ends = []
+        for step in (1e-6, -1e-6):
+            table[place] += step
+            ends.append(pii_crf.likelihood(run, truth, weights, moves)[0])
+            table[place] -= step
+        return (ends[0] - ends[1]) / 2e-6
+
+    for i in range(labels):
+        assert slope(weights, (1, i)) == pytest.approx(errors[1][i], abs=1e-6)
+        assert all(slope(moves, (i, j)) == pytest.approx(by_moves[i, j], abs=1e-6) for j in range(labels))
+
+
 def test_passages_of_earlier_documents_go(documents, odd_texts):
     rows = {r.doc_id: r for r in phrase_automata.without_repeated_passages(documents).collect()}
     first = {}

@@ -168,6 +168,34 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
+def likelihood(run: list[list[int]], truth: list[int], weights: np.ndarray, moves: np.ndarray) -> tuple[float, list[np.ndarray], np.ndarray]:
+    """Log-likelihood of a run's labels, with its gradient by the scores of each word and by the moves.
+
+    The first word's label counts as a move from "no personal data".
+    """
+    scores = np.array([weights[f].sum(axis=0) for f in run])
+    ahead, back = scores.copy(), np.zeros_like(scores)
+    ahead[0] += moves[0]
+    for t in range(1, len(run)):
+        ahead[t] += _log_sum(ahead[t - 1][:, None] + moves, 0)
+    for t in range(len(run) - 2, -1, -1):
+        back[t] = _log_sum(moves + (scores[t + 1] + back[t + 1])[None, :], 1)
+    total = _log_sum(ahead[-1], 0)
+    errors, by_moves, reached = [], np.zeros_like(moves), 0.0
+    for t, label in enumerate(truth):
+        before = truth[t - 1] if t else 0
+        reached += scores[t, label] + moves[before, label]
+        likely = np.exp(ahead[t] + back[t] - total)
+        errors.append(-likely)
+        errors[t][label] += 1
+        if t:
+            by_moves -= np.exp(ahead[t - 1][:, None] + moves + (scores[t] + back[t])[None, :] - total)
+        else:
+            by_moves[0] -= likely
+        by_moves[before, label] += 1
+    return float(reached - total), errors, by_moves
+
+
 @functools.lru_cache(maxsize=1)
 def trained() -> tuple[dict[str, int], np.ndarray, np.ndarray]:
     """Features, their weights per label, and transition scores, fitted by gradient ascent on the labelled table."""
@@ -196,22 +224,10 @@ def trained() -> tuple[dict[str, int], np.ndarray, np.ndarray]:
     for step in range(ROUNDS):
         up, up_moves = -0.002 * weights * len(runs), -0.002 * moves * len(runs)
         for run, truth in zip(ids, labels):
-            scores, change = np.array([weights[f].sum(axis=0) for f in run]), moves + fixed
-            ahead, back = scores.copy(), np.zeros_like(scores)
-            ahead[0] += change[0]
-            for t in range(1, len(run)):
-                ahead[t] += _log_sum(ahead[t - 1][:, None] + change, 0)
-            for t in range(len(run) - 2, -1, -1):
-                back[t] = _log_sum(change + (scores[t + 1] + back[t + 1])[None, :], 1)
-            total = _log_sum(ahead[-1], 0)
-            for t, f in enumerate(run):
-                error = -np.exp(ahead[t] + back[t] - total)
-                error[truth[t]] += 1
+            _, errors, by_moves = likelihood(run, truth, weights, moves + fixed)
+            for f, error in zip(run, errors):
                 up[f] += error
-                expected = np.exp(ahead[t - 1][:, None] + change + (scores[t] + back[t])[None, :] - total) if t else None
-                if t:
-                    up_moves -= expected
-                    up_moves[truth[t - 1], truth[t]] += 1
+            up_moves += by_moves
         rate = 2.0 / len(runs)
         weights, moves = weights + rate * up, moves + rate * up_moves
     return names, weights, moves + fixed
