@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+from html import escape
 from pathlib import Path
 
 import numpy as np
@@ -194,12 +195,19 @@ def test_quality_is_learned_and_held_out(spark):
 
 def test_rules_and_reputation_of_hosts(spark):
     urls = ["http://a.NET", None, "nothing", "x://B.example.net/en/1?x", "http://example.com/de/#a", "http://xexample.com/de/", "http://a.net/"]
-    bad, good = "<p>" + "*** %%% " * 30, "<p>" + "plain words " * 30
+    junk, prose, unknown = "win & win <now> " * 5, "plain words " * 8, "nobody has read this " * 4
+    bad, good, unread = (f"<title>a</title><script>{'x' * 900}</script><p>{escape(text)}</p>" for text in (junk, prose, unknown))
     rows = [(i, u, good) for i, u in enumerate(urls)] + [(10 + i, "http://spam.test.com/x", bad) for i in range(40)] + [(60 + i, f"http://h{i % 4}.fine.com/", good) for i in range(80)]
-    found = {r.page_id: r for r in host_reputation.judged_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    # One bad page says little about a host where most hosts have some, and unread pages say nothing.
+    rows += [(400 + i, f"http://h{i % 8}.mixed.org/", bad if i % 3 else good) for i in range(80)]
+    rows += [(200, "http://small.fine.com/", bad)] + [(210 + i, "http://spam.test.com/y", unread) for i in range(90)] + [(300, "http://new.org/", None)]
+    documents = spark.createDataFrame([(1, f"short\n{junk}\nend"), (2, prose), (3, unknown), (4, None), (5, junk), (6, prose)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 0, None), (2, 1, 0), (3, None, None), (4, 0, 0), (5, 1, 1), (6, 1, None), (9, 0, 0)], "doc_id bigint, quality int, toxic int")
+    found = {r.page_id: r for r in host_reputation.judged_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), documents, labels).collect()}
+    assert len(found) == len(rows)
     assert [found[i].rule for i in range(7)] == [None, None, None, "example.net/en/", "example.com/de/", None, "net/"]
     assert (found[3].host, found[3].path, found[1].host, found[4].verdict) == ("b.example.net", "/en/1", "", "block")
-    assert found[10].verdict == "block" and found[60].verdict == "allow"
+    assert {found[i].verdict for i in (10, 210)} == {"block"} and {found[i].verdict for i in (60, 200, 300)} == {"allow"}
 
 
 def test_main_text_leaves_out_what_surrounds_it():
@@ -265,7 +273,7 @@ def test_empty_tables_give_no_rows(spark):
     assert spaced_seeds.leaks(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert pii_crf.inspected(none).count() == repetition.measured_documents(none).count() == 0
     assert text_density.extracted(none, "text").isEmpty()
-    assert host_reputation.judged_pages(none.selectExpr("doc_id page_id", "text url", "text html")).count() == 0
+    assert host_reputation.judged_pages(none.selectExpr("doc_id page_id", "text url", "text html"), none, none.selectExpr("doc_id", "1 quality", "0 toxic")).count() == 0
 
 
 def test_pipeline_keeps_columns_and_masks_personal_data(spark, small_dir):

@@ -23,8 +23,10 @@ LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "com.br", "co.jp", "co.in
 MOST_BAD = 0.3
 #: ... by so many standard deviations of the estimate.
 CERTAINTY = 1.64
-#: Characters of a page that belong to words, above which signs count as debris.
-MOST_SIGNS = 0.02
+#: Shorter lines stand in many texts and tell none from another.
+LEAST_LINE = 40
+#: Character references that prose holds; the ampersand comes last, so that nothing is decoded twice.
+CHARACTER_NAMES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&nbsp;": " ", "&amp;": "&"}
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -61,11 +63,36 @@ def registered_domain(host_name: Column) -> Column:
     return F.coalesce(labels, F.substring_index(plain, ".", -2))
 
 
-def is_debris(html: Column) -> Column:
-    """Whether a page's text, markup taken out, has more stray signs than prose has; null for a page without text."""
-    text = F.regexp_replace(html, r"(?s)<(script|style)[^>]*>.*?</\1>|<[^>]*>|&[a-z]+;", "")
-    signs = F.length(text) - F.length(F.translate(text, "#*$%|", ""))
-    return signs > MOST_SIGNS * F.nullif(F.length(text), F.lit(0))
+def longest_line(text: Column) -> Column:
+    """Hash of the longest line of a text, by which copies of it are known again; null if no line has ``LEAST_LINE`` characters."""
+    lines = F.transform(F.split(text, r"[\n\r]+"), lambda line: F.trim(line))
+    longest = F.array_max(F.transform(lines, lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))
+    return F.when(longest["n"] >= LEAST_LINE, F.xxhash64(longest["line"]))
+
+
+def page_lines(html: Column) -> Column:
+    """The text of a page, a line for whatever stands between two tags."""
+    text = F.regexp_replace(html, r"(?s)<(script|style)[^>]*>.*?</\1>|<[^>]*>", "\n")
+    for name, sign in CHARACTER_NAMES.items():
+        text = F.replace(text, F.lit(name), F.lit(sign))
+    return text
+
+
+def outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``host``, ``pages`` and ``bad`` from the pages (host, html) that carry a labelled document.
+
+    A page carries a document if their longest lines are equal. It is bad if
+    most of the labels of that text say low quality or toxic. Pages are counted
+    by host and text before they meet the labels, so a text that stands on very
+    many pages is one row for each host.
+    """
+    bad = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
+    known = F.col("quality").isNotNull() | F.col("toxic").isNotNull()
+    texts = documents.select("doc_id", longest_line(F.col("text")).alias("line")).where("line is not null")
+    judged = texts.join(labels.where(known).select("doc_id", bad.cast("int").alias("bad")), "doc_id").groupBy("line").agg(F.avg("bad").alias("bad"))
+    counted = pages.select("host", longest_line(page_lines(F.col("html"))).alias("line")).where("line is not null").groupBy("host", "line").agg(F.count("*").alias("pages"))
+    met = counted.join(judged, "line")
+    return met.groupBy("host").agg(F.sum("pages").alias("pages"), F.sum(F.when(F.col("bad") > 0.5, F.col("pages")).otherwise(0)).alias("bad"))
 
 
 def _prior_strength(groups: DataFrame) -> float:
@@ -80,15 +107,13 @@ def _prior_strength(groups: DataFrame) -> float:
     return 1 / min(max(alike, 1e-4), 0.9) - 1
 
 
-def reputation(outcomes: DataFrame) -> DataFrame:
-    """``host``, ``pages``, ``bad_share`` and ``lower_bound`` for every host of the labelled pages (host, bad).
+def reputation(counts: DataFrame) -> DataFrame:
+    """``host``, ``pages``, ``bad_share`` and ``lower_bound`` for every host, from its counts of labelled pages (host, pages, bad).
 
-    Pages without a label (null) do not count. The counts of each host are
-    stored, so that the pages themselves are read and judged once.
+    The counts are stored, so that the pages themselves are read once.
     """
-    counts = [F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad")]
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
-    hosts = stored(outcomes.where("bad is not null").groupBy("host").agg(*counts), "hosts")
+    hosts = stored(counts, "hosts")
     hosts = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", suffix(F.col("host")))
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
@@ -103,14 +128,15 @@ def reputation(outcomes: DataFrame) -> DataFrame:
     return judged.select("host", "pages", "bad_share", F.greatest(F.lit(0.0), F.col("bad_share") - CERTAINTY * deviation).alias("lower_bound"))
 
 
-def judged_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def judged_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``key``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``bad_share`` for every row of ``pages``.
 
-    The rule decides where one fits, else the host's reputation; a host without
-    labelled pages is allowed. Pages whose text is full of stray signs count as bad.
+    The rule decides where one fits, else the host's reputation. That rests on
+    the ``labels`` (doc_id, quality, toxic) of those ``documents`` (doc_id, text)
+    that stand on its pages; a host without any is allowed.
     """
     named = pages.select(F.col(key), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
-    known = reputation(pages.select(host(F.col(url)).alias("host"), is_debris(F.col(html)).alias("bad")))
+    known = reputation(outcomes(pages.select(host(F.col(url)).alias("host"), F.col(html).alias("html")), documents, labels))
     fitting = rule(F.col("host"), F.col("path"))
     by_rule = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])
     by_host = F.when(F.col("lower_bound") > MOST_BAD, "block").otherwise("allow")

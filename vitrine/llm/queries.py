@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to take each page, by the longest fitting rule or else by the reputation of its host."""
-    return host_reputation.judged_pages(_table(spark, data_dir, "pages"))
+    return host_reputation.judged_pages(*(_table(spark, data_dir, name) for name in ("pages", "documents", "labels")))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
