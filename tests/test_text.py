@@ -89,3 +89,20 @@ def test_text_classifier_reports_held_out_quality(spark, sf001):
     assert report["precision"].dropna().between(0, 1).all()
     comparison = text_models.text_model_comparison(spark, sf001).toPandas()
     assert set(comparison["n_test"]) == {int(macro["support"])}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _comments(spark):
+    # made-up review comments for the test
+    return spark.createDataFrame([(f"o{n}", f"Ótimo produto n\u00ba {n}, a \ufb01ta chegou", n % 5 + 1) for n in range(40)],
+                                 "order_id string, review_comment_message string, review_score int").repartition(7)
+
+
+def test_rare_characters_are_looked_up_not_matched(spark):
+    texts = _comments(spark)
+    cleaned = texts.select(clean_text("review_comment_message").alias("t"))
+    assert "RLIKE" not in _plan(cleaned) + _plan(tfidf_documents(texts))
+    assert cleaned.first()["t"].endswith("a fita chegou")

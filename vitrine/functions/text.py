@@ -71,6 +71,15 @@ def _accent_images() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
     return "".join(src), "".join(dst), "".join(gone), tuple(multi)
 
 
+def _holds_any(text: Column, chars: str) -> Column:
+    """Whether one of many ``chars`` stands in ``text``.
+
+    ``translate`` looks each character up in a hash table; a regular
+    expression would try every range of its class on every character.
+    """
+    return F.translate(text, chars, "") != text
+
+
 def _replace_chain(text: Column, pairs) -> Column:
     """Apply rare multi-character images, only to rows that contain one.
 
@@ -82,8 +91,7 @@ def _replace_chain(text: Column, pairs) -> Column:
     mapping = F.create_map(*[F.lit(x) for c, img in pairs for x in (c, img)])
     chars = F.split(text, "")
     out = F.array_join(F.transform(chars, lambda ch: F.coalesce(F.element_at(mapping, ch), ch)), "")
-    klass = "[" + "".join(re.escape(c) for c, _ in pairs) + "]"
-    return F.when(text.rlike(klass), out).otherwise(text)
+    return F.when(_holds_any(text, "".join(c for c, _ in pairs)), out).otherwise(text)
 
 
 def clean_text(c: str | Column) -> Column:
@@ -103,23 +111,6 @@ def clean_text(c: str | Column) -> Column:
     return F.trim(text)
 
 
-def _char_class(chars) -> str:
-    """A regex character class of the given characters, as code-point ranges."""
-    cps = sorted(ord(c) for c in chars)
-    parts, start, prev = [], None, None
-    for cp in cps:
-        if start is None:
-            start = prev = cp
-        elif cp == prev + 1:
-            prev = cp
-        else:
-            parts.append((start, prev))
-            start = prev = cp
-    if start is not None:
-        parts.append((start, prev))
-    return "[" + "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in parts) + "]"
-
-
 def _strip_accents_py(text: str | None) -> str | None:
     if text is None:
         return None
@@ -136,7 +127,7 @@ def with_accents_stripped(df: DataFrame, source: str, target: str) -> DataFrame:
     """
     src, dst, gone, multi = _accent_images()
     lowered = F.lower(F.col(source))
-    rare = F.coalesce(lowered.rlike(_char_class(c for c, _ in multi)), F.lit(False))
+    rare = F.coalesce(_holds_any(lowered, "".join(c for c, _ in multi)), F.lit(False))
     common = df.where(~rare).withColumn(target, F.translate(lowered, src + gone, dst))
 
     @F.pandas_udf("string")
