@@ -106,3 +106,9 @@ def test_rare_characters_are_looked_up_not_matched(spark):
     cleaned = texts.select(clean_text("review_comment_message").alias("t"))
     assert "RLIKE" not in _plan(cleaned) + _plan(tfidf_documents(texts))
     assert cleaned.first()["t"].endswith("a fita chegou")
+
+
+def test_texts_are_split_into_words_once(spark):
+    docs = tfidf_documents(_comments(spark))
+    assert _plan(docs).count("regexp_extract_all") == 2  # for texts with and without rare characters
+    assert {"fita", "fita chegou"} <= set(docs.first()["terms"])

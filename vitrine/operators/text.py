@@ -108,10 +108,11 @@ def search(texts: DataFrame, phrase: str, score_range: tuple[int, int] | None =
 def tfidf_documents(texts: DataFrame) -> DataFrame:
     """Term lists (words and adjacent word pairs) of accent-stripped text."""
     stripped = with_accents_stripped(texts, "review_comment_message", "_stripped")
-    return stripped.select(
+    # Words are a column of their own, or each pair would split the whole text again.
+    return stripped.withColumn("_words", word_tokens("_stripped")).select(
         "order_id", "review_comment_message", "review_score",
         F.xxhash64("review_comment_message").alias("text_hash"),
-        with_bigrams(word_tokens("_stripped")).alias("terms"),
+        with_bigrams(F.col("_words")).alias("terms"),
     )
 
 
