@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import clean_text
-from vitrine.operators import sentiment
+from vitrine.operators import sentiment, text_model
 from vitrine.operators.text import search, tfidf_documents, tfidf_weights
 from vitrine.plans import text_models, text_reports
 
@@ -112,3 +112,22 @@ def test_texts_are_split_into_words_once(spark):
     docs = tfidf_documents(_comments(spark))
     assert _plan(docs).count("regexp_extract_all") == 2  # for texts with and without rare characters
     assert {"fita", "fita chegou"} <= set(docs.first()["terms"])
+
+
+def test_labelled_texts_are_cleaned_once(spark):
+    assert "translate" not in _plan(text_model.labelled_documents(_comments(spark)))
+
+
+def test_training_reads_few_parts(spark, monkeypatch):
+    parts = []
+
+    class Watched(text_model.LogisticRegression):
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(text_model, "LogisticRegression", Watched)
+    texts = spark.createDataFrame([(f"o{n}", "muito bom" if n % 2 else "muito ruim", 5 if n % 2 else 1) for n in range(60)],
+                                  "order_id string, review_comment_message string, review_score int").repartition(9)
+    text_model.fit(text_model.labelled_documents(texts))
+    assert parts == [1]

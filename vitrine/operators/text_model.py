@@ -12,16 +12,21 @@ from vitrine.functions.columns import star_polarity
 from vitrine.functions.text import clean_text
 from vitrine.operators.split import with_test_part
 from vitrine.operators.text import tfidf_documents, tfidf_weights
+from vitrine.session import in_larger_parts, scratch_dir
 
 LABELS = ("negativo", "neutro", "positivo")
 TEST_SHARE = 0.20
 SPLIT_SALT = "text-split-v1"
+#: Training texts that one task reads, at least.
+TEXTS_IN_PART = 10_000
 
 
 def labelled_documents(texts: DataFrame) -> DataFrame:
     """Documents with non-blank clean text and a score, their label and split side."""
+    scratch_dir(texts.sparkSession)  # the checkpoint needs a folder
+    # The split and every step of the fit read the documents; texts are cleaned once.
     docs = tfidf_documents(texts.where(F.length(clean_text("review_comment_message")) > 0)).where(
-        F.col("review_score").isNotNull())
+        F.col("review_score").isNotNull()).checkpoint()
     return with_test_part(docs.withColumn("label", star_polarity("review_score")), ["order_id", "text_hash"], "label",
                           TEST_SHARE, SPLIT_SALT)
 
@@ -59,7 +64,8 @@ def fit(docs: DataFrame, min_df: int = 3, max_iter: int = 100):
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     total, k = sum(counts.values()), len(counts)
     w = F.coalesce(*[F.when(F.col("label") == lab, F.lit(total / (k * n))) for lab, n in counts.items()])
-    train = train.withColumn("w", w).persist()
+    # Each step of the fit runs a task for every part and gets a gradient as wide as the vocabulary from it.
+    train = in_larger_parts(train.withColumn("w", w), total, TEXTS_IN_PART).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", family="multinomial",
                             regParam=1.0 / total, elasticNetParam=0.0, standardization=False, maxIter=max_iter,
                             tol=1e-5)
