@@ -32,9 +32,8 @@ def labelled_documents(texts: DataFrame) -> DataFrame:
 
 
 @F.udf(VectorUDT())
-def _sparse(size, entries):
-    pairs = sorted((int(e["idx"]), float(e["weight"])) for e in entries or [])
-    return SparseVector(size, [i for i, _ in pairs], [w for _, w in pairs])
+def _sparse(size, places, weights):
+    return SparseVector(size, places or [], weights or [])
 
 
 def vectorise(docs: DataFrame, weights: DataFrame, indexer: StringIndexerModel) -> DataFrame:
@@ -42,9 +41,10 @@ def vectorise(docs: DataFrame, weights: DataFrame, indexer: StringIndexerModel)
     size = len(indexer.labels)
     indexed = indexer.transform(weights).select("order_id", "text_hash", F.col("term_idx").cast("int").alias("idx"),
                                                 "weight")
-    grouped = indexed.groupBy("order_id", "text_hash").agg(F.collect_list(F.struct("idx", "weight")).alias("entries"))
+    grouped = indexed.groupBy("order_id", "text_hash").agg(
+        F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("entries"))
     return docs.join(grouped, ["order_id", "text_hash"], "left").withColumn(
-        "features", _sparse(F.lit(size), F.col("entries"))).drop("entries")
+        "features", _sparse(F.lit(size), F.col("entries.idx"), F.col("entries.weight"))).drop("entries")
 
 
 def fit(docs: DataFrame, min_df: int = 3, max_iter: int = 100):
