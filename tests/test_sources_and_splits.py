@@ -2,6 +2,7 @@
 
 from vitrine.operators.split import with_test_part
 from vitrine.plans import text_models
+from vitrine.plans.pipeline import FeaturePipeline
 from vitrine.sources.csv_sniff import read_delimited
 from vitrine.sources.raw import read_source
 
@@ -37,3 +38,10 @@ def test_both_text_models_are_compared_on_the_same_texts(spark, sf001):
     table = text_models.text_model_confusion(spark, sf001).toPandas()
     per_class = table.pivot_table(index="real", columns="model", values="count", aggfunc="sum")
     assert len(table) == 18 and (per_class["tfidf"] == per_class["lexicon"]).all() and per_class["tfidf"].sum() > 0
+
+
+def test_finished_stages_are_reused_at_once(spark, sf001, tmp_path):
+    first, second = (FeaturePipeline(spark, sf001, stage_root=str(tmp_path)) for _ in range(2))
+    first.run()
+    second.run()
+    assert [line.split()[1] for line in second.log] == ["reused"] * 3
