@@ -1,10 +1,13 @@
 """CSV files as exports write them, class shares of the test part, and tables of tone and stars."""
 
+import re
+
+from vitrine.operators.integrate import unify
 from vitrine.operators.split import with_test_part
 from vitrine.plans import text_models
 from vitrine.plans.pipeline import FeaturePipeline
 from vitrine.sources.csv_sniff import read_delimited
-from vitrine.sources.raw import read_source
+from vitrine.sources.raw import read_raw_tables, read_source
 
 
 def test_csv_columns_go_by_name(spark, tmp_path):
@@ -45,3 +48,17 @@ def test_finished_stages_are_reused_at_once(spark, sf001, tmp_path):
     first.run()
     second.run()
     assert [line.split()[1] for line in second.log] == ["reused"] * 3
+
+
+def test_items_with_their_review_are_not_shuffled_again(spark, sf001, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        unify(read_raw_tables(spark, sf001), audit=True).explain("formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("freight_value#" in columns and "review_comment_message#" in columns for columns in shuffled)
