@@ -5,10 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import clean_text
+from vitrine.functions.text import clean_text, has_clean_text
 from vitrine.operators import sentiment, text_model
 from vitrine.operators.text import search, tfidf_documents, tfidf_weights
 from vitrine.plans import text_models, text_reports
+from vitrine.session import in_larger_parts
 
 
 def test_clean_text_on_odd_strings(spark):
@@ -131,3 +132,24 @@ def test_training_reads_few_parts(spark, monkeypatch):
                                   "order_id string, review_comment_message string, review_score int").repartition(9)
     text_model.fit(text_model.labelled_documents(texts))
     assert parts == [1]
+
+
+def test_only_whole_texts_are_shuffled_for_weights(spark):
+    weights = tfidf_weights(tfidf_documents(_comments(spark)), min_df=1)
+    assert weights._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_texts_with_words_are_found_without_cleaning_them(spark):
+    # made-up review comments for the test
+    rows = [("bom",), ("10 %",), ("",), (None,), ("\u00d3",), ("\ufb01",), ("\U0001f44d !",), ("\u212a",), ("\ud55c",), ("X",)]
+    got = spark.createDataFrame(rows, "t string").select(has_clean_text("t"), F.length(clean_text("t")) > 0).collect()
+    assert [r[0] for r in got] == [r[1] for r in got]
+    assert {r[0] for r in got} == {True, False}
+
+
+def test_fits_read_no_more_parts_than_run_at_once(spark):
+    at_once = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 90, 1, 30)
+    assert in_larger_parts(rows, 90, 3).rdd.getNumPartitions() == at_once
+    assert in_larger_parts(rows, 9000, 3).rdd.getNumPartitions() == 30  # parts stay below 300 rows
+    assert in_larger_parts(rows, 90, 60).rdd.getNumPartitions() == 2

@@ -111,6 +111,14 @@ def clean_text(c: str | Column) -> Column:
     return F.trim(text)
 
 
+def has_clean_text(name: str) -> Column:
+    """Whether :func:`clean_text` leaves anything of the text.
+
+    The letters a to z always stay, so only texts without any are cleaned to find out.
+    """
+    return F.coalesce(F.rlike(F.col(name), F.lit("[A-Za-z]")), F.lit(False)) | (F.length(clean_text(name)) > 0)
+
+
 def _strip_accents_py(text: str | None) -> str | None:
     if text is None:
         return None
@@ -123,7 +131,8 @@ def with_accents_stripped(df: DataFrame, source: str, target: str) -> DataFrame:
     Rows without any character whose decomposition is longer than one
     character (nearly all) use native ``translate``; the few rows with one
     (ligatures, Hangul syllables, compatibility symbols) go through an Arrow
-    batched pandas UDF. The two row sets are split by a filter and stacked.
+    batched pandas UDF. The two row sets are split by a filter and stacked, so
+    ``df`` is read twice and should be stored if it costs much to make.
     """
     src, dst, gone, multi = _accent_images()
     lowered = F.lower(F.col(source))

@@ -26,6 +26,9 @@ DASHBOARD_EXTRA_STOP_WORDS = ("produto", "pedido")
 BAGS = ("all", "negative", "positive")
 POLARITY_ORDER = ("negativo", "neutro", "positivo")
 
+#: A vocabulary of so many terms is small enough for every task.
+FEW_TERMS = 500_000
+
 
 def review_texts(features: DataFrame) -> DataFrame:
     """One row per (order_id, review_comment_message) of commented item rows.
@@ -125,15 +128,17 @@ def tfidf_weights(docs: DataFrame, min_df: int = 3, vocabulary_docs: DataFrame |
     """
     key = ["order_id", "text_hash"]
     scratch_dir(docs.sparkSession)  # the checkpoint needs a folder
-    # Both the vocabulary and the weights read the counts; texts are split into terms once.
-    counts = docs.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").agg(
-        F.count(F.lit(1)).alias("tf_count")).checkpoint()
-    vocab_src = counts if vocabulary_docs is None else vocabulary_docs.select(
-        *key, F.explode("terms").alias("term")).distinct()
-    n_docs = (docs if vocabulary_docs is None else vocabulary_docs).count()
-    vocab = vocab_src.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df).select(
-        "term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
-    raw = counts.join(vocab, "term").select(*key, "term", ((1.0 + F.log(F.col("tf_count"))) * F.col("idf")).alias("w"))
+
+    def terms_of(texts: DataFrame) -> DataFrame:
+        # Whole term lists are dealt by text. Counts and lengths of a text then need no shuffle of single terms.
+        return texts.select(*key, "terms").repartition(*key).select(*key, F.explode("terms").alias("term"))
+
+    known = docs if vocabulary_docs is None else vocabulary_docs
+    vocab = terms_of(known).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df).select(
+        "term", (F.log((1.0 + known.count()) / (1.0 + F.col("df"))) + 1.0).alias("idf")).checkpoint()
+    counts = terms_of(docs).groupBy(*key, "term").agg(F.count(F.lit(1)).alias("tf_count"))
+    raw = counts.join(F.broadcast(vocab) if vocab.count() <= FEW_TERMS else vocab, "term").select(
+        *key, "term", ((1.0 + F.log(F.col("tf_count"))) * F.col("idf")).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*key)))
     return raw.select(*key, "term", (F.col("w") / norm).alias("weight"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import star_polarity
-from vitrine.functions.text import clean_text
+from vitrine.functions.text import has_clean_text
 from vitrine.operators.split import with_test_part
 from vitrine.operators.text import tfidf_documents, tfidf_weights
 from vitrine.session import in_larger_parts, scratch_dir
@@ -23,10 +23,10 @@ TEXTS_IN_PART = 10_000
 
 def labelled_documents(texts: DataFrame) -> DataFrame:
     """Documents with non-blank clean text and a score, their label and split side."""
-    scratch_dir(texts.sparkSession)  # the checkpoint needs a folder
+    scratch_dir(texts.sparkSession)  # the checkpoints need a folder
     # The split and every step of the fit read the documents; texts are cleaned once.
-    docs = tfidf_documents(texts.where(F.length(clean_text("review_comment_message")) > 0)).where(
-        F.col("review_score").isNotNull()).checkpoint()
+    texts = texts.where(has_clean_text("review_comment_message")).checkpoint()
+    docs = tfidf_documents(texts).where(F.col("review_score").isNotNull()).checkpoint()
     return with_test_part(docs.withColumn("label", star_polarity("review_score")), ["order_id", "text_hash"], "label",
                           TEST_SHARE, SPLIT_SALT)
 
