@@ -153,3 +153,8 @@ def test_fits_read_no_more_parts_than_run_at_once(spark):
     assert in_larger_parts(rows, 90, 3).rdd.getNumPartitions() == at_once
     assert in_larger_parts(rows, 9000, 3).rdd.getNumPartitions() == 30  # parts stay below 300 rows
     assert in_larger_parts(rows, 90, 60).rdd.getNumPartitions() == 2
+
+
+def test_term_weights_read_stored_texts(spark, sf001):
+    vectors = text_reports.tfidf_review_vectors(spark, sf001)
+    assert "translate" not in _plan(vectors) and vectors.count() > 0

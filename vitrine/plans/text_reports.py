@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import text
 from vitrine.plans.pipeline import ITEM_FEATURES_SQL, item_features
+from vitrine.session import scratch_dir
 
 TOP_TOKEN_LIMITS = {"all": 15, "negative": 15, "positive": 15}
 WORD_CLOUD_LIMITS = {"all": 100, "negative": 80, "positive": 80}
@@ -46,7 +47,8 @@ def review_text_search(spark: SparkSession, data_dir: str, phrase: str = DEFAULT
 
 
 def tfidf_review_vectors(spark: SparkSession, data_dir: str, min_df: int = 3) -> DataFrame:
-    docs = text.tfidf_documents(_texts(spark, data_dir))
+    scratch_dir(spark)  # the checkpoints need a folder
+    docs = text.tfidf_documents(_texts(spark, data_dir).checkpoint()).checkpoint()
     weights = text.tfidf_weights(docs, min_df=min_df)
     return weights.join(docs.select("order_id", "text_hash", "review_comment_message"),
                         ["order_id", "text_hash"]).select("order_id", "review_comment_message", "term", "weight")
