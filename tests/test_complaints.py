@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from vitrine.operators.text import tfidf_weights
+from vitrine.plans import complaints
 from vitrine.plans.complaints import complaint_themes
 from vitrine.plans.pipeline import item_features
 from vitrine.plans.text_reports import tfidf_review_vectors
@@ -35,3 +37,15 @@ def test_themes_hold_together(spark, request, tables):
         assert sorted(excess[table.columns.get_indexer(shown)]) == pytest.approx(sorted(excess)[-10:])
         share = late.reindex(part["order_id"]).mean()
         assert part["theme_late_pct"].iloc[0] == pytest.approx(100 * share) and (part["theme_texts"] == len(part)).all()
+
+
+def test_texts_are_prepared_once_for_all_steps(spark, sf001, monkeypatch):
+    plans = []
+
+    def watched(docs):
+        plans.append(docs._jdf.queryExecution().optimizedPlan().toString())
+        return tfidf_weights(docs)
+
+    monkeypatch.setattr(complaints, "tfidf_weights", watched)
+    complaints.complaint_themes(spark, sf001)
+    assert len(plans) == 1 and "translate" not in plans[0]

@@ -25,7 +25,7 @@ def complaint_themes(spark: SparkSession, data_dir: str, themes: int = THEMES) -
     """
     scratch_dir(spark)  # the checkpoints need a folder
     features = item_features(spark, data_dir)
-    docs = tfidf_documents(review_texts(features))
+    docs = tfidf_documents(review_texts(features).checkpoint()).checkpoint()
     bad = docs.where("review_score in (1, 2)").drop("terms")
     weights = tfidf_weights(docs).join(bad.select(*KEY), KEY, "left_semi").checkpoint()
     if weights.isEmpty():
