@@ -34,6 +34,21 @@ def test_own_stars_do_not_change_the_tone(spark, sf001):
     assert tones(texts) == tones(turned)
 
 
+def test_tone_is_learned_from_few_parts(spark, monkeypatch):
+    parts = []
+
+    class Watched(tone.LogisticRegression):
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(tone, "LogisticRegression", Watched)
+    # made-up review texts for the test
+    texts = spark.createDataFrame([(f"o{n}", "muito bom" if n % 2 else "muito ruim", 5 if n % 2 else 1) for n in range(60)],
+                                  "order_id string, review_comment_message string, review_score int").repartition(9)
+    assert set(tone.fitted(texts)) == set(range(tone.FOLDS)) and parts == [1] * tone.FOLDS
+
+
 def test_tone_without_any_stars_is_neutral(spark):
     texts = spark.createDataFrame([("a", "bom", None), ("b", "x" * 50_000, 7)], "order_id string, review_comment_message string, review_score int")
     assert {(row["sentimiento"], row["confianza"]) for row in tone.scored(texts, tone.fitted(texts)).collect()} == {("Neutral", 0.2)}

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import SPACE
 from vitrine.operators.sentiment import CLASSES
+from vitrine.session import in_larger_parts
 
 FOLDS = 2
 HASHES = 1 << 16
 PENALTY, STEPS = 0.02, 60
+#: Texts that one task reads in a step of the fit, at least.
+TEXTS_IN_PART = 10_000
 
 
 def fold_of(order_id: str = "order_id") -> Column:
@@ -38,9 +41,11 @@ def with_terms(texts: DataFrame, text: str = "review_comment_message") -> DataFr
 def fitted(texts: DataFrame) -> dict[int, PipelineModel]:
     """A model for each fold, from texts with one to five stars. A fold without texts outside it has none."""
     rows = with_terms(texts.where("review_score between 1 and 5")).select("terms", (F.col("review_score") - 1.0).alias("label"), fold_of().alias("fold")).persist()
-    others = {row["fold"]: row["count"] for row in rows.groupBy("fold").count().collect()}
+    counts = {row["fold"]: row["count"] for row in rows.groupBy("fold").count().collect()}
+    others = {fold: sum(n for f, n in counts.items() if f != fold) for fold in range(FOLDS)}
     learner = LogisticRegression(featuresCol="terms", labelCol="label", regParam=PENALTY, maxIter=STEPS)
-    models = {fold: PipelineModel([learner.fit(rows.where(F.col("fold") != fold))]) for fold in range(FOLDS) if sum(n for f, n in others.items() if f != fold)}
+    # Each step of a fit gets a gradient for all hashes and tones from every part.
+    models = {fold: PipelineModel([learner.fit(in_larger_parts(rows.where(F.col("fold") != fold), n, TEXTS_IN_PART))]) for fold, n in others.items() if n}
     rows.unpersist()
     return models
 
