@@ -39,7 +39,7 @@ def test_themes_hold_together(spark, request, tables):
         assert part["theme_late_pct"].iloc[0] == pytest.approx(100 * share) and (part["theme_texts"] == len(part)).all()
 
 
-def test_texts_are_prepared_once_for_all_steps(spark, sf001, monkeypatch):
+def test_terms_are_weighed_on_stored_texts(spark, sf001, monkeypatch):
     plans = []
 
     def watched(docs):

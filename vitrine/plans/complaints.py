@@ -25,9 +25,9 @@ def complaint_themes(spark: SparkSession, data_dir: str, themes: int = THEMES) -
     """
     scratch_dir(spark)  # the checkpoints need a folder
     features = item_features(spark, data_dir)
-    docs = tfidf_documents(review_texts(features).checkpoint()).checkpoint()
+    docs = tfidf_documents(review_texts(features))
     bad = docs.where("review_score in (1, 2)").drop("terms")
-    weights = tfidf_weights(docs).join(bad.select(*KEY), KEY, "left_semi").checkpoint()
+    weights = tfidf_weights(docs.checkpoint()).join(bad.select(*KEY), KEY, "left_semi").checkpoint()
     if weights.isEmpty():
         return bad.select("order_id", "review_comment_message", F.lit(0).alias("theme"), F.lit(0).cast("long").alias("theme_texts"),
                           F.lit(0.0).alias("theme_late_pct"), F.lit("").alias("theme_terms")).limit(0)
