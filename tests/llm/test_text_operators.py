@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import byte_cnn, host_reputation, order_minhash, packing, phrase_automata, pii_crf, queries, repeated_bytes, repetition, spaced_seeds, text_density
+from vitrine.llm.components import components
 from vitrine.session import build_session
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -107,6 +108,21 @@ def test_copies_meet_through_an_original_in_their_middle(spark):
     assert alike.sum() > 40 and linked == {groups[30]}
 
 
+def test_small_groups_stand_in_one_file_however_many_parts_a_shuffle_makes(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    chains = spark.createDataFrame([(i, i + 1) for i in range(20) if i != 9], "a bigint, b bigint")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = components(chains)
+        assert {r.id: r.component for r in found.collect()} == {i: 0 if i < 10 else 10 for i in range(21)}
+        assert len(found.inputFiles()) == 1
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def test_substituted_benchmark_passages_are_found(spark):
     items = [(i, prose(100 + i, 30)) for i in range(8)] + [(8, None), (9, "too short")]
     changed = items[0][1].split()
